@@ -15,10 +15,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.columns import SEG
-from audience.operators import catalog, diff as diffs, filters
+from audience.functions.columns import SEG, parse_id_list
+from audience.operators import catalog, diff as diffs, feeds, filters, membership, status
+from audience.plans import chained, store
 from audience.plans.refresh import SegmentRefresh
-from audience.sources.tables import Tables
+from audience.plans.sync import RunSettings, SyncRun, dry_run_sender
+from audience.sources import intake
+from audience.sources.tables import SCHEMAS, Tables
 
 
 def run_clock(run_ts: _dt.datetime | None = None) -> _dt.datetime:
@@ -187,3 +190,299 @@ def tenant_run_summary(spark: SparkSession, folder: str, tenant_ids=None) -> Dat
     skipped = catalog.skipped_segments(r.tables["segments"], r.run_tenants)
     return diffs.tenant_run_summary(r.run_tenants, r.summary, skipped)
 
+
+
+# -- membership reports -----------------------------------------------------------
+
+def copy_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member, every difference between the write copy and the read copy."""
+    t = _tables(spark, folder)
+    return membership.copy_drift(t["membership"], t["membership_read"])
+
+
+def orphan_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored segments that no longer exist in the catalog for their tenant."""
+    t = _tables(spark, folder)
+    return membership.orphan_memberships(t["membership_read"], t["segments"])
+
+
+def duplicate_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Members stored more than once in a segment of the read copy."""
+    return membership.duplicate_memberships(_tables(spark, folder)["membership_read"])
+
+
+def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, members and live members of every segment in the read copy."""
+    return membership.segment_sizes(_tables(spark, folder)["membership_read"])
+
+
+def approx_segment_sizes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct live members per segment, in one pass."""
+    return membership.approx_segment_sizes(_tables(spark, folder)["membership_read"], rsd)
+
+
+def supporter_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many live segments each supporter is in, per tenant."""
+    return membership.supporter_segment_counts(_tables(spark, folder)["membership_read"])
+
+
+def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared live members of each pair of segments of a tenant."""
+    return membership.segment_overlap(_tables(spark, folder)["membership_read"])
+
+
+# -- intake ---------------------------------------------------------------------
+
+def _quarantine(spark: SparkSession, df: DataFrame, name: str, output_root: str | None) -> DataFrame:
+    path = store.join_path(output_root or store.runs_root(spark), "quarantine", name)
+    store.publish(df, path)
+    return store.read_published(spark, path, df.schema)
+
+
+def catalog_intake(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Catalog rows the run cannot use, with a reason, written to a quarantine table."""
+    return _quarantine(spark, intake.catalog_quarantine(_tables(spark, folder)["segments"]),
+                       "segments", output_root)
+
+
+def membership_intake(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Read-copy rows that cannot be trusted as prior state, written to a quarantine table."""
+    t = _tables(spark, folder)
+    return _quarantine(spark, intake.membership_quarantine(t["membership_read"], t["segments"]),
+                       "membership_read", output_root)
+
+
+# -- statuses ---------------------------------------------------------------------
+
+def status_claimed(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                   tenant_ids=None) -> DataFrame:
+    """The catalog with every due segment marked processing at run start."""
+    r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
+    return status.status_claimed(r.tables["segments"], r.due, len(r.due_rows), run_clock(run_ts))
+
+
+def status_after(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                 tenant_ids=None) -> DataFrame:
+    """The catalog after a run: successes updated, failures in an error state."""
+    r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
+    return status.status_after(r.tables["segments"], r.outcomes, len(r.due_rows), run_clock(run_ts))
+
+
+def segment_status_counts(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                          tenant_ids=None) -> DataFrame:
+    """Segments per tenant and status after the run."""
+    return status.segment_status_counts(status_after(spark, folder, run_ts, tenant_ids))
+
+
+def tenant_control_after(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                         finished_ids=None) -> DataFrame:
+    """Tenant control rows with finished tenants (default: active ones) closed."""
+    t = _tables(spark, folder)
+    finished = (catalog.active_tenants(t["tenants"]) if finished_ids is None
+                else catalog.tenant_frame(spark, finished_ids))
+    return status.tenant_control_after(t["tenant_control"], finished, run_clock(run_ts))
+
+
+# -- membership after a run -------------------------------------------------------
+
+def _settings(run_ts=None, run_id=None, **kw) -> RunSettings:
+    return RunSettings(run_ts=run_clock(run_ts), run_id=run_id, **kw)
+
+
+def _replaced(spark: SparkSession, folder: str, table: str, run_ts, created_by, run_id,
+              output_root, tenant_ids) -> DataFrame:
+    t = _tables(spark, folder)
+    s = _settings(run_ts, run_id, created_by=created_by, output_root=output_root)
+    r = SegmentRefresh(spark, t, tenant_ids)
+    ok = r.succeeded_keys()
+    df = membership.replace_segments(
+        t[table], spark.createDataFrame(ok, "nonprofit_id bigint, segment_id bigint"), len(ok),
+        membership.new_member_rows(r.diff, s.run_ts, s.created_by))
+    path = store.join_path(s.output_root or store.runs_root(spark), s.run_id, table)
+    store.publish(df, path, ("nonprofit_id",))
+    return store.read_published(spark, path, SCHEMAS["membership"])
+
+
+def membership_after(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                     created_by: str = "audience-refresh", run_id: str | None = None,
+                     output_root: str | None = None, tenant_ids=None) -> DataFrame:
+    """The write copy after a run: succeeded segments replaced, all else kept."""
+    return _replaced(spark, folder, "membership", run_ts, created_by, run_id, output_root,
+                     tenant_ids)
+
+
+def read_copy_after(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                    created_by: str = "audience-refresh", run_id: str | None = None,
+                    output_root: str | None = None, tenant_ids=None) -> DataFrame:
+    """The read copy after a run, replaced with the same rows as the write copy."""
+    return _replaced(spark, folder, "membership_read", run_ts, created_by, run_id, output_root,
+                     tenant_ids)
+
+
+def staged_changes(spark: SparkSession, folder: str, run_id: str | None = None,
+                   run_ts: _dt.datetime | None = None, output_root: str | None = None,
+                   tenant_ids=None) -> DataFrame:
+    """The run's candidate and removal tables, written under the run's folder."""
+    s = _settings(run_ts, run_id, output_root=output_root)
+    r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
+    base = store.join_path(s.output_root or store.runs_root(spark), s.run_id)
+    cand = diffs.flagged_candidates(r.diff)
+    rem = r.diff.where(F.col("change") == "removed").select(*SEG, "supporter_id")
+    for name, df in (("candidates", cand), ("removals", rem)):
+        store.publish(df, store.join_path(base, name), ("nonprofit_id",))
+    cand = store.read_published(spark, store.join_path(base, "candidates"), cand.schema)
+    rem = store.read_published(spark, store.join_path(base, "removals"), rem.schema)
+    cols = ["nonprofit_id", "segment_id", "supporter_id"]
+    return (cand.select(F.lit(s.run_id).alias("run_id"), F.lit("candidate").alias("kind"), *cols,
+                        "is_new_supporter", "journey_triggered")
+            .unionByName(rem.select(F.lit(s.run_id).alias("run_id"), F.lit("removal").alias("kind"),
+                                    *cols, F.lit(None).cast("boolean").alias("is_new_supporter"),
+                                    F.lit(None).cast("boolean").alias("journey_triggered"))))
+
+
+# -- feeds ------------------------------------------------------------------------
+
+def added_groups(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
+    """Per segment, the ascending ids of newly added members."""
+    return feeds.id_groups(SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff, "insert")
+
+
+def journey_groups(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
+    """Per segment, the ascending ids of added members who start a journey."""
+    return feeds.id_groups(SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff, "journey")
+
+
+def removed_groups(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
+    """Per segment, the ascending ids of removed and purged members."""
+    return feeds.id_groups(SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff, "remove")
+
+
+def normalised_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalog id list parsed to a de-duplicated BIGINT array (first occurrences kept)."""
+    seg = _tables(spark, folder)["segments"].select(*SEG, "list").distinct()
+    ids = parse_id_list("list")
+    return seg.select(*SEG, "list", ids.alias("ids"),
+                      F.when(ids.isNotNull(), F.size(ids)).cast("bigint").alias("n_ids"))
+
+
+def id_batches(spark: SparkSession, folder: str, feed: str = "insert",
+               batch_size: int | None = None, tenant_ids=None) -> DataFrame:
+    """Numbered fixed-size id batches of one feed ('insert', 'remove' or 'journey')."""
+    diff = SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff
+    return feeds.id_batches(diff, feed, batch_size)
+
+
+def _outbox(spark, folder, feed, run_id, run_ts, host, function_name, batch_size, output_root,
+            tenant_ids) -> DataFrame:
+    s = _settings(run_ts, run_id, output_root=output_root, host=host,
+                  journey_function=function_name)
+    diff = SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff
+    batches = feeds.id_batches(diff, feed, batch_size)
+    if feed == "journey":
+        box = feeds.journey_outbox(batches, s.run_id, s.journey_function)
+    else:
+        box = feeds.cache_outbox(batches, s.run_id, s.host, feeds.OUTBOX_FEED[feed])
+    path = store.join_path(s.output_root or store.runs_root(spark), s.run_id, f"outbox_{feed}")
+    store.publish(box, path)
+    return store.read_published(spark, path, box.schema)
+
+
+def cache_insert_outbox(spark: SparkSession, folder: str, run_id: str | None = None,
+                        host: str = "segments.example.org", batch_size: int = feeds.CACHE_BATCH,
+                        run_ts=None, output_root=None, tenant_ids=None) -> DataFrame:
+    """Cache insert messages, one JSON body per batch of added ids, written to the outbox."""
+    return _outbox(spark, folder, "insert", run_id, run_ts, host, "journey-trigger", batch_size,
+                   output_root, tenant_ids)
+
+
+def cache_remove_outbox(spark: SparkSession, folder: str, run_id: str | None = None,
+                        host: str = "segments.example.org", batch_size: int = feeds.CACHE_BATCH,
+                        run_ts=None, output_root=None, tenant_ids=None) -> DataFrame:
+    """Cache remove messages for removed and purged members, written to the outbox."""
+    return _outbox(spark, folder, "remove", run_id, run_ts, host, "journey-trigger", batch_size,
+                   output_root, tenant_ids)
+
+
+def journey_outbox(spark: SparkSession, folder: str, run_id: str | None = None,
+                   function_name: str = "journey-trigger", batch_size: int = feeds.JOURNEY_BATCH,
+                   run_ts=None, output_root=None, tenant_ids=None) -> DataFrame:
+    """Journey trigger calls for added members of loaded segments, written to the outbox."""
+    return _outbox(spark, folder, "journey", run_id, run_ts, "segments.example.org",
+                   function_name, batch_size, output_root, tenant_ids)
+
+
+def feed_routes(spark: SparkSession, folder: str, operation: str = "insert-segment",
+                host: str = "segments.example.org") -> DataFrame:
+    """The per-tenant route of a cache operation; an unknown operation gives no rows."""
+    return feeds.feed_routes(catalog.active_tenants(_tables(spark, folder)["tenants"]),
+                             operation, host)
+
+
+def feed_batch_plan(spark: SparkSession, folder: str, cache_batch: int = feeds.CACHE_BATCH,
+                    journey_batch: int = feeds.JOURNEY_BATCH, tenant_ids=None) -> DataFrame:
+    """Batches and ids each tenant will send per feed, before delivery."""
+    diff = SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff
+    return feeds.batch_plan({
+        "insert": feeds.id_batches(diff, "insert", cache_batch),
+        "remove": feeds.id_batches(diff, "remove", cache_batch),
+        "journey": feeds.id_batches(diff, "journey", journey_batch)})
+
+
+# -- whole runs -----------------------------------------------------------------
+
+def full_sync(spark: SparkSession, folder: str, run_id: str | None = None,
+              run_ts: _dt.datetime | None = None, created_by: str = "audience-refresh",
+              host: str = "segments.example.org", function_name: str = "journey-trigger",
+              sender=None, output_root: str | None = None, resume: bool = False,
+              on_step=None) -> DataFrame:
+    """The whole run for every active tenant; returns the change summary."""
+    s = _settings(run_ts, run_id, created_by=created_by, host=host,
+                  journey_function=function_name, output_root=output_root,
+                  sender=sender or dry_run_sender)
+    return SyncRun(spark, _tables(spark, folder), s, resume=resume, on_step=on_step).run()
+
+
+def tenant_sync(spark: SparkSession, folder: str, nonprofit_id=None, run_id: str | None = None,
+                run_ts: _dt.datetime | None = None, created_by: str = "audience-refresh",
+                host: str = "segments.example.org", function_name: str = "journey-trigger",
+                sender=None, output_root: str | None = None) -> DataFrame:
+    """The whole run for one tenant (even an inactive one); other tenants are left as they were.
+
+    Without ``nonprofit_id`` the tenant with the most due segments is run.
+    """
+    t = _tables(spark, folder)
+    if nonprofit_id is None:
+        nonprofit_id = _busiest_tenant(t)
+    tenant = validate_tenant_id(nonprofit_id)
+    s = _settings(run_ts, run_id, created_by=created_by, host=host,
+                  journey_function=function_name, output_root=output_root,
+                  sender=sender or dry_run_sender)
+    return SyncRun(spark, t, s, tenant_ids=[tenant]).run()
+
+
+def validate_tenant_id(value) -> int:
+    """A tenant id must be a whole number (given as int or digit text)."""
+    if isinstance(value, bool):
+        raise ValueError(f"invalid tenant id: {value!r}")
+    if isinstance(value, int):
+        return value
+    text = str(value).strip()
+    if text.lstrip("-").isdigit():
+        return int(text)
+    raise ValueError(f"invalid tenant id: {value!r}")
+
+
+def _busiest_tenant(t: Tables) -> int:
+    due = catalog.due_segments(t["segments"], catalog.active_tenants(t["tenants"]))
+    row = (due.groupBy("nonprofit_id").count()
+           .orderBy(F.col("count").desc(), F.col("nonprofit_id")).first())
+    if row is None:
+        raise ValueError("no tenant has due segments")
+    return int(row["nonprofit_id"])
+
+
+def chained_refresh(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
+                    max_rounds: int = 20, tenant_ids=None) -> DataFrame:
+    """Refresh rounds until segments built on other segments stop changing."""
+    return chained.chained_refresh(spark, _tables(spark, folder), run_clock(run_ts),
+                                   max_rounds=max_rounds, tenant_ids=tenant_ids)

@@ -24,7 +24,9 @@ invalid-id and preview questions without re-running it.
 
 from __future__ import annotations
 
+import itertools
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -49,7 +51,11 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
 ])
 
-DEFAULT_GROUP_SIZE = 64
+# Filters run together in one Spark job. Small groups keep the cost of
+# isolating a run-time failure low; several groups run at once so the
+# cluster stays busy while the driver plans the next ones.
+DEFAULT_GROUP_SIZE = 8
+DEFAULT_CONCURRENCY = 16
 
 
 @dataclass(frozen=True)
@@ -178,14 +184,13 @@ def _profile_of(frames: list[DataFrame]) -> DataFrame:
 
 
 def _run_groups(spark: SparkSession, items: list[Analysed], base: str,
-                failures: dict, counter: list[int]) -> list[str]:
+                failures: dict, counter) -> list[str]:
     """Write the profile of ``items``; bisect on run-time failure. Returns written paths."""
     if not items:
         return []
-    path = f"{base}/group-{counter[0]}"
-    counter[0] += 1
+    path = f"{base}/group-{next(counter)}"
     try:
-        _profile_of([a.frame for a in items]).write.mode("overwrite").parquet(path)
+        _profile_of([a.frame for a in items]).write.mode("errorifexists").parquet(path)
         return [path]
     except Exception as e:  # a run-time error inside one of the filters
         if len(items) == 1:
@@ -209,31 +214,33 @@ def quiet_query_errors():
         log.setLevel(level)
 
 
-def analyse_all(spark: SparkSession, tables, definitions: list[Definition]):
+def analyse_all(spark: SparkSession, tables, definitions: list[Definition],
+                concurrency: int = DEFAULT_CONCURRENCY):
     """Analyse every definition; returns (healthy analyses, failures by key)."""
     register_filter_tables(tables)
     failures: dict[tuple[int, int], Failure] = {}
     healthy: list[Analysed] = []
-    with quiet_query_errors():
-        for d in definitions:
-            a = analyse(spark, d)
+    with quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
+        for a in pool.map(lambda d: analyse(spark, d), definitions):
             if a.failure is not None:
-                failures[d.key] = a.failure
+                failures[a.definition.key] = a.failure
             else:
                 healthy.append(a)
     return healthy, failures
 
 
 def evaluate(spark: SparkSession, tables, definitions: list[Definition],
-             group_size: int = DEFAULT_GROUP_SIZE, validate: bool = True) -> Evaluation:
+             group_size: int = DEFAULT_GROUP_SIZE, validate: bool = True,
+             concurrency: int = DEFAULT_CONCURRENCY) -> Evaluation:
     """Run every definition once and return its profile and failures."""
-    healthy, failures = analyse_all(spark, tables, definitions)
+    healthy, failures = analyse_all(spark, tables, definitions, concurrency)
     base = scratch_path(spark, "filter-profile")
-    paths: list[str] = []
-    counter = [0]
-    with quiet_query_errors():
-        for i in range(0, len(healthy), group_size):
-            paths += _run_groups(spark, healthy[i:i + group_size], base, failures, counter)
+    counter = itertools.count()
+    groups = [healthy[i:i + group_size] for i in range(0, len(healthy), group_size)]
+    with quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
+        written = list(pool.map(
+            lambda g: _run_groups(spark, g, base, failures, counter), groups))
+    paths = [p for group_paths in written for p in group_paths]
     if paths:
         profile = spark.read.schema(PROFILE_SCHEMA).parquet(*paths)
     else:

@@ -118,7 +118,7 @@ class SegmentRefresh:
         df = diffs.membership_diff(self.evaluation.matches(), self.tables["membership_read"],
                                    refresh_segs, len(ok_refresh), purge_segs, len(purges))
         path = scratch_path(self.spark, "diff")
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(DIFF_SCHEMA).parquet(path)
 
     @cached_property

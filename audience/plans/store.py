@@ -58,29 +58,63 @@ def mark_committed(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-               fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` and mark it committed.
+def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new attempt under ``path`` and make it the published one.
 
-    A committed path is left as it is, so re-running a step after a crash
-    reuses its finished output instead of appending a second copy; an
-    uncommitted one is overwritten from scratch.
+    The data goes to a fresh ``attempt-<id>`` folder (nothing is overwritten
+    or deleted); the ``_COMMITTED`` marker written afterwards names it. A
+    reader therefore sees the previous attempt or the new one, never half.
     """
     spark = df.sparkSession
-    if is_committed(spark, path):
-        return
-    writer = df.write.mode("overwrite").format(fmt)
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    mark_committed(spark, path)
+    writer.parquet(join_path(path, attempt))
+    _write_text(spark, join_path(path, COMMIT_MARKER), attempt)
+    return join_path(path, attempt)
 
 
-def read_committed(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def published(spark: SparkSession, path: str) -> str | None:
+    """The published attempt folder under ``path``, or None if nothing is committed."""
+    marker = join_path(path, COMMIT_MARKER)
+    if not exists(spark, marker):
+        return None
+    name = _read_text(spark, marker).strip()
+    return join_path(path, name) if name else None
+
+
+def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read the published attempt under ``path`` with ``schema`` (partition columns typed)."""
+    found = published(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"nothing committed under {path}")
+    return spark.read.schema(schema).parquet(found).select(*schema.names)
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
 def local_folder(path: str) -> str:
