@@ -138,3 +138,74 @@ def dependent_segments(segments: DataFrame) -> DataFrame:
     return (deps.join(known, ["nonprofit_id", "depends_on_segment_id"], "left")
             .select("nonprofit_id", "segment_id", "depends_on_segment_id",
                     F.coalesce("resolved", F.lit(False)).alias("resolved")))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+# Plain SQL over the same tables stating what the catalog jobs return, used by
+# the tests as an independent statement of the rules above.
+
+_CATALOG_SQL = r"""
+WITH catalog AS (
+  SELECT * EXCLUDE (pick) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY nonprofit_id, segment_id
+      ORDER BY updated_at DESC NULLS LAST, status_at DESC NULLS LAST, status ASC NULLS LAST,
+               filter_generated_sql ASC NULLS LAST, list ASC NULLS LAST) AS pick
+    FROM (SELECT DISTINCT * FROM segments) d) x
+  WHERE pick = 1),
+run_tenants AS (SELECT DISTINCT nonprofit_id FROM tenants WHERE is_active),
+flags AS (
+  SELECT c.*,
+    (list IS NULL OR regexp_matches(list, '^\s*\[\s*\]\s*$')) AS list_empty,
+    (COALESCE(deleted, false) = false
+     AND (segment_added_by IS NULL OR segment_added_by <> 'superAdmin')
+     AND (filter_generated_sql IS NOT NULL OR list IS NULL
+          OR regexp_matches(list, '^\s*\[\s*\]\s*$'))
+     AND COALESCE(status IN ('pending', 'pending_error', 'updated', 'error'), false)) AS due
+  FROM catalog c
+  WHERE nonprofit_id IN (SELECT nonprofit_id FROM run_tenants))
+"""
+
+ACTIVE_TENANTS_SQL = "SELECT DISTINCT nonprofit_id FROM tenants WHERE is_active"
+
+DUE_SEGMENTS_SQL = _CATALOG_SQL + """
+SELECT nonprofit_id, segment_id,
+       CASE WHEN list_empty THEN 'purge' ELSE 'refresh' END AS mode, status,
+       row_number() OVER (PARTITION BY nonprofit_id
+                          ORDER BY updated_at DESC NULLS LAST, segment_id) AS rank,
+       filter_generated_sql
+FROM flags WHERE due
+"""
+
+SEGMENT_MODES_SQL = _CATALOG_SQL + """
+SELECT nonprofit_id, segment_id,
+       CASE WHEN NOT due THEN 'skip' WHEN list_empty THEN 'purge' ELSE 'refresh' END AS mode,
+       filter_generated_sql IS NOT NULL AS has_filter, list_empty
+FROM flags
+"""
+
+SKIPPED_SEGMENTS_SQL = _CATALOG_SQL + """
+SELECT nonprofit_id, segment_id,
+       CASE WHEN COALESCE(deleted, false) THEN 'deleted'
+            WHEN segment_added_by = 'superAdmin' THEN 'super_admin'
+            WHEN filter_generated_sql IS NULL AND NOT list_empty THEN 'list_without_filter'
+            ELSE 'status' END AS reason,
+       status
+FROM flags WHERE NOT due
+"""
+
+LIVE_PRIOR_MEMBERSHIP_SQL = _CATALOG_SQL + """
+SELECT m.nonprofit_id, m.segment_id, m.supporter_id, count(*) AS live_rows
+FROM membership_read m
+JOIN (SELECT nonprofit_id, segment_id FROM flags WHERE due) d
+  ON d.nonprofit_id = m.nonprofit_id AND d.segment_id = m.segment_id
+WHERE COALESCE(m.deleted, false) = false
+GROUP BY 1, 2, 3
+"""
+
+PURGED_MEMBERS_SQL = _CATALOG_SQL + """
+SELECT DISTINCT m.nonprofit_id, m.segment_id, m.supporter_id
+FROM membership_read m
+JOIN (SELECT nonprofit_id, segment_id FROM flags WHERE due AND list_empty) d
+  ON d.nonprofit_id = m.nonprofit_id AND d.segment_id = m.segment_id
+"""

@@ -154,3 +154,12 @@ def batch_plan(batches_by_feed: dict[str, DataFrame]) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("batches"),
                  F.sum("batch_size").cast("bigint").alias("ids"),
                  F.max("batch_size").cast("bigint").alias("largest_batch")))
+
+
+# Reference SQL (DuckDB) for the routes of the default cache insert feed.
+DEFAULT_INSERT_ROUTES_SQL = """
+SELECT DISTINCT nonprofit_id, 'insert-segment' AS feed,
+       'https://segments.example.org/nonprofit/' || CAST(nonprofit_id AS VARCHAR)
+       || '/segments/cache-sync/insert-segment' AS route
+FROM tenants WHERE is_active
+"""

@@ -135,3 +135,77 @@ def segment_overlap(membership: DataFrame) -> DataFrame:
             .select("nonprofit_id", "segment_a", "segment_b", "shared", "size_a", "size_b",
                     (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
                     .cast("double").alias("jaccard")))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+# Plain SQL stating what the membership reports return, used by the tests.
+
+SEGMENT_SIZES_SQL = """
+SELECT nonprofit_id, segment_id, count(*) AS "rows", count(DISTINCT supporter_id) AS members,
+       count(DISTINCT CASE WHEN COALESCE(deleted, false) = false THEN supporter_id END)
+         AS live_members,
+       max(created_at) AS last_created_at
+FROM membership_read GROUP BY 1, 2
+"""
+
+ORPHAN_MEMBERSHIPS_SQL = """
+SELECT nonprofit_id, segment_id, count(*) AS member_rows, count(DISTINCT supporter_id) AS members,
+       count(DISTINCT CASE WHEN COALESCE(deleted, false) = false THEN supporter_id END)
+         AS live_members
+FROM membership_read m
+WHERE NOT EXISTS (SELECT 1 FROM segments s
+                  WHERE s.nonprofit_id = m.nonprofit_id AND s.segment_id = m.segment_id)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_MEMBERSHIPS_SQL = """
+SELECT nonprofit_id, segment_id, supporter_id, count(*) AS copies,
+       (count(created_at) = 0 OR (count(created_at) = count(*)
+                                  AND min(created_at) = max(created_at)))
+       AND (count(created_by) = 0 OR (count(created_by) = count(*)
+                                      AND min(created_by) = max(created_by)))
+       AND (count(deleted) = 0 OR (count(deleted) = count(*)
+                                   AND min(deleted) = max(deleted))) AS identical,
+       count(*) FILTER (WHERE COALESCE(deleted, false) = false) AS live_copies
+FROM membership_read GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+SUPPORTER_SEGMENT_COUNTS_SQL = """
+SELECT nonprofit_id, supporter_id, count(DISTINCT segment_id) AS segments
+FROM membership_read WHERE COALESCE(deleted, false) = false GROUP BY 1, 2
+"""
+
+COPY_DRIFT_SQL = """
+WITH w AS (SELECT nonprofit_id, segment_id, supporter_id, count(*) AS n,
+                  bool_or(COALESCE(deleted, false) = false) AS live
+           FROM membership GROUP BY 1, 2, 3),
+     r AS (SELECT nonprofit_id, segment_id, supporter_id, count(*) AS n,
+                  bool_or(COALESCE(deleted, false) = false) AS live
+           FROM membership_read GROUP BY 1, 2, 3)
+SELECT COALESCE(w.nonprofit_id, r.nonprofit_id) AS nonprofit_id,
+       COALESCE(w.segment_id, r.segment_id) AS segment_id,
+       COALESCE(w.supporter_id, r.supporter_id) AS supporter_id,
+       COALESCE(w.n, 0) AS write_rows, COALESCE(r.n, 0) AS read_rows,
+       COALESCE(w.live, false) AS write_live, COALESCE(r.live, false) AS read_live
+FROM w FULL OUTER JOIN r
+  ON w.nonprofit_id = r.nonprofit_id AND w.segment_id = r.segment_id
+ AND w.supporter_id = r.supporter_id
+WHERE COALESCE(w.n, 0) <> COALESCE(r.n, 0) OR COALESCE(w.live, false) <> COALESCE(r.live, false)
+"""
+
+SEGMENT_OVERLAP_SQL = """
+WITH live AS (SELECT DISTINCT nonprofit_id, segment_id, supporter_id FROM membership_read
+              WHERE COALESCE(deleted, false) = false),
+     sizes AS (SELECT nonprofit_id, segment_id, count(*) AS size FROM live GROUP BY 1, 2),
+     pairs AS (SELECT a.nonprofit_id, a.segment_id AS segment_a, b.segment_id AS segment_b,
+                      count(*) AS shared
+               FROM live a JOIN live b
+                 ON a.nonprofit_id = b.nonprofit_id AND a.supporter_id = b.supporter_id
+                AND a.segment_id < b.segment_id
+               GROUP BY 1, 2, 3)
+SELECT p.nonprofit_id, p.segment_a, p.segment_b, p.shared, sa.size AS size_a, sb.size AS size_b,
+       CAST(p.shared AS DOUBLE) / (sa.size + sb.size - p.shared) AS jaccard
+FROM pairs p
+JOIN sizes sa ON sa.nonprofit_id = p.nonprofit_id AND sa.segment_id = p.segment_a
+JOIN sizes sb ON sb.nonprofit_id = p.nonprofit_id AND sb.segment_id = p.segment_b
+"""
