@@ -39,6 +39,9 @@ from audience.functions.columns import KEY, SEG
 from audience.plans.store import scratch_path
 from audience.sources.tables import FILTER_TABLES
 
+# Segment lists up to this many keys are broadcast to the tasks.
+BROADCAST_ROWS = 200_000
+
 # Kinds of profile rows.
 OK, NULL_ID, BAD_ID = 0, 1, 2
 
@@ -92,11 +95,16 @@ class Evaluation:
         return self.spark.createDataFrame(
             rows, "nonprofit_id bigint, segment_id bigint, problem string, error_details string")
 
+    def ok_frame(self) -> DataFrame:
+        """Succeeded segment keys, broadcast when the (known) count is small."""
+        keys = self.ok_keys()
+        frame = segment_frame(self.spark, keys)
+        return F.broadcast(frame) if len(keys) <= BROADCAST_ROWS else frame
+
     def matches(self) -> DataFrame:
         """Distinct ``(nonprofit_id, segment_id, supporter_id)`` of segments that succeeded."""
-        ok = segment_frame(self.spark, self.ok_keys())
         return (self.profile.where(F.col("kind") == OK)
-                .join(ok, list(SEG), "left_semi")
+                .join(self.ok_frame(), list(SEG), "left_semi")
                 .select(*KEY))
 
 
@@ -288,9 +296,8 @@ def invalid_ids(ev: Evaluation) -> DataFrame:
 
 def filter_duplicates(ev: Evaluation) -> DataFrame:
     """Succeeded filters that return some supporter more than once."""
-    ok = segment_frame(ev.spark, ev.ok_keys())
     return (ev.profile.where(F.col("kind") == OK)
-            .join(ok, list(SEG), "left_semi")
+            .join(ev.ok_frame(), list(SEG), "left_semi")
             .groupBy(*SEG)
             .agg(F.sum("n").cast("bigint").alias("output_rows"),
                  F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),
