@@ -202,9 +202,15 @@ def _run_groups(spark: SparkSession, items: list[Analysed], base: str,
         return [path]
     except Exception as e:  # a run-time error inside one of the filters
         if len(items) == 1:
-            d = items[0].definition
-            failures[d.key] = Failure("runtime", _short(e))
-            return []
+            # Run a lone filter once more before blaming it, so a transient
+            # infrastructure failure (a lost executor) does not fail a segment.
+            retry = f"{base}/group-{next(counter)}"
+            try:
+                _profile_of([items[0].frame]).write.mode("errorifexists").parquet(retry)
+                return [retry]
+            except Exception as again:
+                failures[items[0].definition.key] = Failure("runtime", _short(again))
+                return []
         mid = len(items) // 2
         return (_run_groups(spark, items[:mid], base, failures, counter)
                 + _run_groups(spark, items[mid:], base, failures, counter))
@@ -347,3 +353,21 @@ def unscoped_filters(matches: DataFrame, supporters: DataFrame) -> DataFrame:
                 F.count(F.when(F.col("_owner").isNull(), F.lit(1))).cast("bigint").alias("unknown_ids"),
                 F.count(F.lit(1)).cast("bigint").alias("total_ids")))
     return per.where(F.col("foreign_ids") > 0)
+
+
+def preview_query(spark: SparkSession, tables, sql: str) -> DataFrame:
+    """Any filter-style SQL over the segmentation tables, returned lazily.
+
+    Useful to look at what a draft filter returns before it is stored; like
+    stored filters, the text is wrapped as a derived table, so only a query
+    can run.
+    """
+    register_filter_tables(tables)
+    return spark.sql(wrap(sql))
+
+
+def repeat_counts(ev: Evaluation) -> DataFrame:
+    """Per matched member, how many output rows of its filter carried it."""
+    return (ev.profile.where(F.col("kind") == OK)
+            .join(ev.ok_frame(), list(SEG), "left_semi")
+            .select(*KEY, F.col("n").alias("repeats")))

@@ -20,11 +20,22 @@ MEMBERSHIP_COLUMNS = ("nonprofit_id", "segment_id", "supporter_id", "created_at"
                       "deleted")
 
 
-def new_member_rows(diff: DataFrame, run_ts: _dt.datetime, created_by: str) -> DataFrame:
-    """One fresh row per added or retained member, stamped with the run."""
-    return (diff.where(F.col("change").isin("added", "retained"))
-            .select(*KEY, ts_literal(run_ts).alias("created_at"),
-                    F.lit(created_by).alias("created_by"), F.lit(False).alias("deleted")))
+def new_member_rows(diff: DataFrame, run_ts: _dt.datetime, created_by: str,
+                    repeats: DataFrame | None = None) -> DataFrame:
+    """Fresh rows for the added and retained members, stamped with the run.
+
+    By default each member gets one row. Given ``repeats`` (member key and the
+    number of filter rows that returned it), a member gets one row per filter
+    row instead, as a load that copies the filter output verbatim would give.
+    """
+    members = diff.where(F.col("change").isin("added", "retained")).select(*KEY)
+    if repeats is not None:
+        members = (members.join(repeats, list(KEY), "left")
+                   .select(*KEY, F.explode(F.sequence(
+                       F.lit(1), F.coalesce(F.col("repeats"), F.lit(1)).cast("int"))).alias("_copy"))
+                   .drop("_copy"))
+    return members.select(*KEY, ts_literal(run_ts).alias("created_at"),
+                          F.lit(created_by).alias("created_by"), F.lit(False).alias("deleted"))
 
 
 def replace_segments(table: DataFrame, succeeded: DataFrame, n_succeeded: int,

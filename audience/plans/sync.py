@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience.functions.columns import SEG
-from audience.operators import delivery, feeds, membership, status
+from audience.operators import delivery, feeds, filters, membership, status
 from audience.operators.catalog import tenant_frame
 from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS, dry_run_sender
 from audience.plans import store
@@ -45,6 +45,9 @@ class RunSettings:
     cache_backoff: tuple = delivery.CACHE_BACKOFF
     output_root: str | None = None
     sender: Callable = field(default=dry_run_sender)
+    # Load one membership row per filter output row (repeats kept) instead of
+    # one per member; the diff and the feeds are the same either way.
+    keep_repeats: bool = False
 
     def __post_init__(self):
         if self.run_ts.tzinfo is None:
@@ -108,7 +111,8 @@ class SyncRun:
 
         ok_keys = r.succeeded_keys()
         succeeded = self.spark.createDataFrame(ok_keys, "nonprofit_id bigint, segment_id bigint")
-        fresh = membership.new_member_rows(diff, s.run_ts, s.created_by)
+        repeats = filters.repeat_counts(r.evaluation) if s.keep_repeats else None
+        fresh = membership.new_member_rows(diff, s.run_ts, s.created_by, repeats)
         self._write("membership", membership.replace_segments(
             t["membership"], succeeded, len(ok_keys), fresh), ("nonprofit_id",))
         self._write("membership_read", membership.replace_segments(

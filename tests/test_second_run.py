@@ -39,3 +39,29 @@ def test_second_run_has_empty_feeds(spark):
         assert summary[seg]["added"] == 0 and summary[seg]["removed"] == 0
     assert again.diff.where(F.col("change") != "retained").where(
         F.col("segment_id").isin(1, 2)).count() == 0
+
+
+def test_keep_repeats_loads_one_row_per_filter_row(spark):
+    segments = [segment_row(1, 1, "SELECT 6 AS supporter_id UNION ALL SELECT 6 UNION ALL SELECT 7")]
+    tables = make_tables(spark, segments, [], [supporter_row(i, 1) for i in range(1, 10)])
+    for keep, expected in ((False, [6, 7]), (True, [6, 6, 7])):
+        settings = RunSettings(run_ts=dt.datetime(2026, 12, 1), run_id=f"rep-{keep}",
+                               sender=dry_run_sender, keep_repeats=keep,
+                               output_root=tempfile.mkdtemp(prefix="audience-runs-"))
+        run = SyncRun(spark, tables, settings, tenant_ids=[1])
+        summary = run.run().first()
+        assert (summary["added"], summary["retained"]) == (2, 0)
+        rows = run.read("membership", SCHEMAS["membership"]).collect()
+        assert sorted(r["supporter_id"] for r in rows) == expected
+
+
+def test_preview_query_is_lazy_and_wrapped(spark):
+    from audience.operators.filters import preview_query
+
+    tables = make_tables(spark, [], [], [supporter_row(i, 1) for i in range(1, 4)])
+    df = preview_query(spark, tables, "SELECT supporter_id FROM supporters -- draft")
+    assert sorted(r[0] for r in df.collect()) == [1, 2, 3]
+    import pytest
+    from pyspark.errors import ParseException
+    with pytest.raises(ParseException):
+        preview_query(spark, tables, "DROP TABLE supporters")
