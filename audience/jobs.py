@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience.functions.columns import SEG, parse_id_list
-from audience.operators import catalog, diff as diffs, feeds, filters, membership, status
+from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
 from audience.plans import chained, store
 from audience.plans.refresh import SegmentRefresh
 from audience.plans.sync import RunSettings, SyncRun, dry_run_sender
@@ -486,3 +486,17 @@ def chained_refresh(spark: SparkSession, folder: str, run_ts: _dt.datetime | Non
     """Refresh rounds until segments built on other segments stop changing."""
     return chained.chained_refresh(spark, _tables(spark, folder), run_clock(run_ts),
                                    max_rounds=max_rounds, tenant_ids=tenant_ids)
+
+
+# -- audience reports -------------------------------------------------------------
+
+def segment_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored segment: live members, members with an e-mail, and who can be e-mailed."""
+    t = _tables(spark, folder)
+    return reports.segment_reach(t["membership_read"], t["supporters"])
+
+
+def segment_giving(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored segment and currency: donors, gifts and amount given to the tenant."""
+    t = _tables(spark, folder)
+    return reports.segment_giving(t["membership_read"], t["gifts"])
