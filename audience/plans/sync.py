@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,24 @@ class SyncRun:
         self.on_step(step)
         return store.read_published(self.spark, path, df.schema)
 
+    def _write_all(self, steps) -> dict[str, DataFrame]:
+        """Write independent steps as concurrent Spark jobs; returns them read back.
+
+        A step's frame may be given as a function, so that planning it (which
+        can run a job of its own) also happens in its thread. The first
+        failure is raised once every started step has finished.
+        """
+        def one(step, df, partition_by):
+            frame = df() if callable(df) else df
+            if self.resume and store.published(self.spark, self.path(step)):
+                self.on_step(step)
+                return step, self.read(step, frame.schema)
+            return step, self._write(step, frame, partition_by)
+
+        with ThreadPoolExecutor(max(1, len(steps))) as pool:
+            futures = [pool.submit(one, *st) for st in steps]
+        return dict(f.result() for f in futures)
+
     def read(self, step: str, schema) -> DataFrame:
         """A written step, read with its schema (partition columns keep their type)."""
         return store.read_published(self.spark, self.path(step), schema)
@@ -103,31 +122,37 @@ class SyncRun:
 
         diff = r.diff
         staged = diff.select(*SEG, "supporter_id", "change", "journey")
-        self._write("candidates", staged.where(F.col("change").isin("added", "retained")).select(
-            *SEG, "supporter_id", (F.col("change") == "added").alias("is_new_supporter"),
-            F.col("journey").alias("journey_triggered")), ("nonprofit_id",))
-        self._write("removals", staged.where(F.col("change") == "removed")
-                    .select(*SEG, "supporter_id"), ("nonprofit_id",))
-
         ok_keys = r.succeeded_keys()
         succeeded = self.spark.createDataFrame(ok_keys, "nonprofit_id bigint, segment_id bigint")
         repeats = filters.repeat_counts(r.evaluation) if s.keep_repeats else None
         fresh = membership.new_member_rows(diff, s.run_ts, s.created_by, repeats)
-        self._write("membership", membership.replace_segments(
-            t["membership"], succeeded, len(ok_keys), fresh), ("nonprofit_id",))
-        self._write("membership_read", membership.replace_segments(
-            t["membership_read"], succeeded, len(ok_keys), fresh), ("nonprofit_id",))
-        self._write("segments", status.status_after(t["segments"], r.outcomes, n_due, s.run_ts))
-
-        outboxes = {
-            "insert": feeds.cache_outbox(feeds.id_batches(diff, "insert", s.cache_batch),
-                                         s.run_id, s.host, feeds.INSERT_FEED),
-            "remove": feeds.cache_outbox(feeds.id_batches(diff, "remove", s.cache_batch),
-                                         s.run_id, s.host, feeds.REMOVE_FEED),
-            "journey": feeds.journey_outbox(feeds.id_batches(diff, "journey", s.journey_batch),
-                                            s.run_id, s.journey_function),
-        }
-        written = {f: self._write(f"outbox_{f}", o) for f, o in outboxes.items()}
+        # The change tables, both membership copies and the final catalog depend
+        # only on the diff, so they are written side by side.
+        self._write_all([
+            ("candidates", staged.where(F.col("change").isin("added", "retained")).select(
+                *SEG, "supporter_id", (F.col("change") == "added").alias("is_new_supporter"),
+                F.col("journey").alias("journey_triggered")), ("nonprofit_id",)),
+            ("removals", staged.where(F.col("change") == "removed")
+             .select(*SEG, "supporter_id"), ("nonprofit_id",)),
+            ("membership", membership.replace_segments(
+                t["membership"], succeeded, len(ok_keys), fresh), ("nonprofit_id",)),
+            ("membership_read", membership.replace_segments(
+                t["membership_read"], succeeded, len(ok_keys), fresh), ("nonprofit_id",)),
+            ("segments", status.status_after(t["segments"], r.outcomes, n_due, s.run_ts), ()),
+        ])
+
+        boxes = self._write_all([
+            ("outbox_insert", lambda: feeds.cache_outbox(
+                feeds.id_batches(diff, "insert", s.cache_batch), s.run_id, s.host,
+                feeds.INSERT_FEED), ()),
+            ("outbox_remove", lambda: feeds.cache_outbox(
+                feeds.id_batches(diff, "remove", s.cache_batch), s.run_id, s.host,
+                feeds.REMOVE_FEED), ()),
+            ("outbox_journey", lambda: feeds.journey_outbox(
+                feeds.id_batches(diff, "journey", s.journey_batch), s.run_id,
+                s.journey_function), ()),
+        ])
+        written = {f: boxes[f"outbox_{f}"] for f in ("insert", "remove", "journey")}
         # Cache feeds go first, journeys only after both cache feeds are out.
         receipts = {}
         for f in ("insert", "remove", "journey"):
