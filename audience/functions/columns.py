@@ -72,3 +72,28 @@ def ts_literal(ts) -> Column:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=_dt.timezone.utc)
     return F.lit(ts).cast("timestamp")
+
+
+# Reference SQL (DuckDB) for the catalog's id lists parsed as above: NULL gives
+# an empty array, a JSON array of whole BIGINTs gives them with first
+# occurrences kept in order, anything else gives NULL.
+NORMALISED_IDS_SQL = r"""
+WITH s AS (SELECT DISTINCT nonprofit_id, segment_id, list FROM segments),
+p AS (
+  SELECT *, CASE
+    WHEN list IS NULL THEN []::BIGINT[]
+    WHEN regexp_full_match(list, '\s*\[\s*\]\s*') THEN []::BIGINT[]
+    WHEN regexp_full_match(list, '\s*\[\s*-?(0|[1-9][0-9]*)\s*(,\s*-?(0|[1-9][0-9]*)\s*)*\]\s*')
+      THEN list_transform(string_split(regexp_replace(list, '[\[\]\s]', '', 'g'), ','),
+                          lambda x: TRY_CAST(x AS BIGINT))
+  END AS raw FROM s),
+q AS (
+  SELECT nonprofit_id, segment_id, list,
+    CASE WHEN raw IS NULL OR list_contains(list_transform(raw, lambda x: x IS NULL), true)
+         THEN NULL
+         ELSE list_filter(raw, lambda x, i: list_position(raw, x) = i) END AS ids
+  FROM p)
+SELECT nonprofit_id, segment_id, list, ids,
+       CASE WHEN ids IS NOT NULL THEN CAST(len(ids) AS BIGINT) END AS n_ids
+FROM q
+"""
