@@ -49,14 +49,23 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
     ``matches`` holds distinct keys of segments whose filter succeeded.
     ``refresh_segs`` lists those segments with a boolean ``fires`` (new
     members start a journey); ``purge_segs`` the purged segments.
+
+    The read copy is scanned once: its rows for any of these segments are
+    reduced to one row per member key (is any row live, which mode the
+    segment runs in), and the refresh and purge branches both read that one
+    aggregate, so its shuffle is shared. The aggregate is hashed on the
+    member key, which is also the key of the full outer join that follows.
     """
-    prior = (membership_read.where(is_live("deleted"))
-             .select(*KEY)
-             .join(small(refresh_segs.select(*SEG), n_refresh), list(SEG), "left_semi")
-             .distinct()
-             .withColumn("_prior", F.lit(True)))
+    segs = (refresh_segs.select(*SEG, F.lit("refresh").alias("_mode"))
+            .unionByName(purge_segs.select(*SEG, F.lit("purge").alias("_mode"))))
+    prior = (membership_read.select(*KEY, is_live("deleted").cast("int").alias("_live"))
+             .join(small(segs, n_refresh + n_purge), list(SEG))
+             .groupBy(*KEY)
+             .agg(F.max("_live").alias("_live"), F.max("_mode").alias("_mode")))
+    live = (prior.where((F.col("_mode") == "refresh") & (F.col("_live") == 1))
+            .select(*KEY, F.lit(True).alias("_prior")))
     current = matches.withColumn("_match", F.lit(True))
-    joined = current.join(prior, list(KEY), "full_outer")
+    joined = current.join(live, list(KEY), "full_outer")
     change = (F.when(F.col("_match") & F.col("_prior"), "retained")
               .when(F.col("_match"), "added")
               .otherwise("removed"))
@@ -65,7 +74,10 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
                  .select(*KEY, "change",
                          ((F.col("change") == "added") & F.col("fires")).alias("journey"),
                          F.lit("refresh").alias("mode")))
-    purged = (purged_members(membership_read, purge_segs, n_purge)
+    # Referencing ``_live`` here too keeps both branches on the identical
+    # aggregate (column pruning would otherwise narrow this one), so the
+    # scan and shuffle of the read copy are shared rather than repeated.
+    purged = (prior.where((F.col("_mode") == "purge") & F.col("_live").isNotNull())
               .select(*KEY, F.lit("removed").alias("change"), F.lit(False).alias("journey"),
                       F.lit("purge").alias("mode")))
     return refreshed.unionByName(purged)
