@@ -11,6 +11,7 @@ host names, a sender for delivery).
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -286,7 +287,14 @@ def tenant_control_after(spark: SparkSession, folder: str, run_ts: _dt.datetime
 # -- membership after a run -------------------------------------------------------
 
 def _settings(run_ts=None, run_id=None, **kw) -> RunSettings:
-    return RunSettings(run_ts=run_clock(run_ts), run_id=run_id, **kw)
+    """Run settings; a generated run id gets a random suffix so runs never share a folder.
+
+    Pass ``run_id`` explicitly to resume or replay a run.
+    """
+    ts = run_clock(run_ts)
+    if run_id is None:
+        run_id = f"run-{ts.strftime('%Y%m%dT%H%M%SZ')}-{uuid.uuid4().hex[:8]}"
+    return RunSettings(run_ts=ts, run_id=run_id, **kw)
 
 
 def _replaced(spark: SparkSession, folder: str, table: str, run_ts, created_by, run_id,
