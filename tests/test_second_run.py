@@ -65,3 +65,39 @@ def test_preview_query_is_lazy_and_wrapped(spark):
     from pyspark.errors import ParseException
     with pytest.raises(ParseException):
         preview_query(spark, tables, "DROP TABLE supporters")
+
+
+def test_tenant_run_leaves_other_tenants_untouched(spark):
+    from builders import T0
+
+    segments = [segment_row(1, 7, ids_sql(1, 2)), segment_row(2, 7, ids_sql(3)),
+                segment_row(3, 9, None, lst='["rule"]')]
+    members = [member_row(1, 7, 1), member_row(2, 7, 4), member_row(2, 7, 4, True),
+               member_row(3, 9, 8)]
+    control = [(1, "running", None), (2, "running", T0), (3, "running", None), (3, None, None)]
+    tenants = [(1, "one", False, T0), (2, "two", True, T0), (3, "three", True, T0)]
+    tables = make_tables(spark, segments, members, [supporter_row(i, 1) for i in range(1, 9)],
+                         tenants=tenants, control=control)
+    for tenant, due in ((1, True), (3, False)):
+        settings = RunSettings(run_ts=dt.datetime(2026, 12, 1), run_id=f"one-tenant-{tenant}",
+                               sender=dry_run_sender,
+                               output_root=tempfile.mkdtemp(prefix="audience-runs-"))
+        run = SyncRun(spark, tables, settings, tenant_ids=[tenant])
+        summary = run.run().collect()
+        assert {r["nonprofit_id"] for r in summary} == ({tenant} if due else set())
+        for step, table in (("membership_read", "membership_read"), ("segments", "segments"),
+                            ("tenant_control", "tenant_control")):
+            out = run.read(step, SCHEMAS[step])
+            before = tables[table].where(F.col("nonprofit_id") != tenant)
+            after = out.where(F.col("nonprofit_id") != tenant)
+            assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+        closed = run.read("tenant_control", SCHEMAS["tenant_control"]).where(
+            F.col("nonprofit_id") == tenant).collect()
+        assert closed and all(r["status"] == "stopped" for r in closed)
+        if due:
+            # the inactive tenant 1 was run: its segment 7 now holds exactly the new members
+            mine = run.read("membership_read", SCHEMAS["membership"]).where(
+                "nonprofit_id = 1 AND segment_id = 7").collect()
+            assert sorted(r["supporter_id"] for r in mine) == [1, 2]
+            assert all(r["created_by"] == "audience-refresh" and r["deleted"] is False
+                       for r in mine)
