@@ -2,9 +2,10 @@
 
 Activities arrive as a Structured Streaming source. Every micro-batch:
 
-1. drops repeated deliveries (same ``activity_id``) inside the batch and
-   against every event already accepted, and appends the new events to an
-   *accepted events* table as a folder named by the batch id;
+1. appends the batch's new events to an *accepted events* table, as a folder
+   named by the batch id. Repeated deliveries (same ``activity_id``) never
+   reach it: the stream is de-duplicated by Structured Streaming's
+   ``dropDuplicates``, whose seen-id state lives in the query's checkpoint;
 2. re-evaluates the due refresh segments whose filter reads ``activities``
    over the accepted events (the other tables as given) and publishes the
    resulting diff as the current snapshot.
@@ -60,11 +61,7 @@ class ActivityRefresh:
         folder = store.join_path(self.events_dir(), f"batch-{batch_id:012d}")
         if store.is_committed(self.spark, folder):
             return
-        seen = self.accepted().select("activity_id")
-        fresh = (batch.select(*SCHEMAS["activities"].names)
-                 .dropDuplicates(["activity_id"])
-                 .join(seen, "activity_id", "left_anti"))
-        store.publish(fresh, folder)
+        store.publish(batch.select(*SCHEMAS["activities"].names), folder)
 
     def refresh(self, batch_id: int) -> None:
         run = _restricted(self.spark, self.tables.with_frames(activities=self.accepted()),
@@ -102,7 +99,10 @@ def streaming_refresh(spark: SparkSession, tables: Tables, activity_stream: Data
     micro-batches and stops; otherwise it keeps running.
     """
     state = ActivityRefresh(spark, tables, state_dir, tenant_ids)
-    writer = (activity_stream.writeStream.foreachBatch(state.process)
+    # No watermark: seen ids are kept, so a late repeat is still recognised and
+    # no event is dropped for arriving late.
+    deduplicated = activity_stream.dropDuplicates(["activity_id"])
+    writer = (deduplicated.writeStream.foreachBatch(state.process)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return state, writer.start()
