@@ -108,10 +108,6 @@ def journey_payload() -> F.Column:
         F.col("supporter_ids").alias("supporterIds")))
 
 
-OUTBOX_COLUMNS = ("run_id", "feed", "nonprofit_id", "segment_id", "batch_idx", "batch_size",
-                  "route", "payload")
-
-
 def cache_outbox(batches: DataFrame, run_id: str, host: str, feed_name: str) -> DataFrame:
     """One cache message per batch, with its per-tenant route."""
     return batches.select(F.lit(run_id).alias("run_id"), F.lit(feed_name).alias("feed"),

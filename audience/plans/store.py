@@ -117,10 +117,6 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def local_folder(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs an OS path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def join_path(*parts: str) -> str:
     head, *rest = parts

@@ -57,6 +57,7 @@ class RunSettings:
             self.run_id = "run-" + self.run_ts.astimezone(_dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
+# Step names of a run, in order, as passed to the ``on_step`` hook.
 STEPS = ("segments_claimed", "candidates", "removals", "membership", "membership_read",
          "segments", "outbox_insert", "outbox_remove", "outbox_journey", "receipts_insert",
          "receipts_remove", "receipts_journey", "tenant_control", "summary")
