@@ -138,7 +138,7 @@ def purged_members(spark: SparkSession, folder: str, tenant_ids=None) -> DataFra
 
 def membership_diff(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
     """Who joined, stayed and left every due segment, and which joiners start a journey."""
-    return diffs.contract_diff(SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff)
+    return diffs.member_changes(SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff)
 
 
 def flagged_candidates(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:

@@ -83,7 +83,8 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
     return refreshed.unionByName(purged)
 
 
-def contract_diff(diff: DataFrame) -> DataFrame:
+def member_changes(diff: DataFrame) -> DataFrame:
+    """The diff as published: member key, change and journey flag."""
     return diff.select(*KEY, "change", "journey")
 
 

@@ -77,8 +77,8 @@ class ActivityRefresh:
         """The latest published diff of the activity-based segments."""
         path = store.join_path(self.state_dir, "snapshot")
         if store.published(self.spark, path) is None:
-            return diffs.contract_diff(self.spark.createDataFrame([], DIFF_SCHEMA))
-        return diffs.contract_diff(store.read_published(self.spark, path, DIFF_SCHEMA))
+            return diffs.member_changes(self.spark.createDataFrame([], DIFF_SCHEMA))
+        return diffs.member_changes(store.read_published(self.spark, path, DIFF_SCHEMA))
 
 
 def _restricted(spark: SparkSession, tables: Tables, base: SegmentRefresh, keys) -> SegmentRefresh:
