@@ -155,7 +155,7 @@ SEGMENT_SIZES_SQL = """
 SELECT nonprofit_id, segment_id, count(*) AS "rows", count(DISTINCT supporter_id) AS members,
        count(DISTINCT CASE WHEN COALESCE(deleted, false) = false THEN supporter_id END)
          AS live_members,
-       max(created_at) AS last_created_at
+       CAST(max(created_at) AS TIMESTAMP) AS last_created_at
 FROM membership_read GROUP BY 1, 2
 """
 

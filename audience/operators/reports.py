@@ -85,7 +85,8 @@ WITH g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY gift_id) AS
      live AS (SELECT DISTINCT nonprofit_id, segment_id, supporter_id FROM membership_read
               WHERE COALESCE(deleted, false) = false)
 SELECT l.nonprofit_id, l.segment_id, ok.currency, count(*) AS donors, sum(ok.n) AS gifts,
-       CAST(sum(ok.total) AS DECIMAL(28, 2)) AS amount, max(ok.last) AS last_gift_at
+       CAST(sum(ok.total) AS DECIMAL(28, 2)) AS amount,
+       CAST(max(ok.last) AS TIMESTAMP) AS last_gift_at
 FROM live l JOIN ok ON ok.nonprofit_id = l.nonprofit_id AND ok.supporter_id = l.supporter_id
 GROUP BY 1, 2, 3
 """
