@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.llm import decontamination, packing, quality, secrets, sharding, token_counts, toxicity
+from audience.llm import decontamination, language_model, near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
 from audience.llm.sampling import labelled_sample
 
 #: Trusted documents that the quality model's target counts come from, at most.
@@ -69,6 +69,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "links")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability; a seventh of the documents is held out of training."""
+    documents = _table(spark, folder, "documents")
+    model = language_model.fit(documents.where(~held_out(7, 2)))
+    rows = language_model.score_texts(documents, model)
+    return rows.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words that repeat benchmark passages, and whether they are a twentieth of it."""
     rows = decontamination.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
