@@ -53,14 +53,16 @@ def map_texts(
     text: str,
     output: str,
     fields: StructType,
-    start: Callable[[], Callable[[pa.Array], dict[str, Iterable]]],
+    start: Callable[[], Callable[..., dict[str, Iterable]]],
     keep: Sequence[str] | None = None,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """``rows`` with a struct column ``output`` computed from the texts.
 
     ``start`` runs once in each task and returns the function that turns a
-    string array into one sequence for each field. ``keep`` names the columns
-    to return (all by default); one called like ``output`` gives way to it.
+    string array into one sequence for each field; it also gets the arrays of
+    the columns named ``beside``. ``keep`` names the columns to return (all by
+    default); one called like ``output`` gives way to it.
     """
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() != output.lower()]
     source = free_name(kept, "text_in")
@@ -71,10 +73,11 @@ def map_texts(
         work = start()
         for batch in batches:
             for block in blocks(batch, len(kept)):
-                found = work(block.column(len(kept)))
+                found = work(*block.columns[len(kept) :])
                 made = pa.StructArray.from_arrays(
                     [pa.array(found[name], type=kind) for name, kind in types], [name for name, _ in types]
                 )
-                yield pa.RecordBatch.from_arrays([*block.columns[:-1], made], [*kept, output])
+                yield pa.RecordBatch.from_arrays([*block.columns[: len(kept)], made], [*kept, output])
 
-    return rows.select(*[column(c) for c in kept], column(text).cast("string").alias(source)).mapInArrow(run, schema)
+    given = [column(c).alias(f"{source}_{i}") for i, c in enumerate(beside)]
+    return rows.select(*[column(c) for c in kept], column(text).cast("string").alias(source), *given).mapInArrow(run, schema)

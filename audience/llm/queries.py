@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.llm import decontamination, language_model, near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
+from audience.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, toxicity
 from audience.llm.sampling import labelled_sample
 
 #: Trusted documents that the quality model's target counts come from, at most.
@@ -82,6 +82,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur more than once."""
+    rows = repeated_passages.remove_repeated(_table(spark, folder, "documents"), keep=["doc_id"])
+    return rows.select(
+        "doc_id",
+        "passages.n_bytes",
+        "passages.n_removed",
+        F.size("passages.removed").cast("long").alias("n_spans"),
+        "passages.kept_sha256",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words that repeat benchmark passages, and whether they are a twentieth of it."""
     rows = decontamination.find_benchmark(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])

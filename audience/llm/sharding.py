@@ -18,6 +18,8 @@ from audience.llm.batches import column
 from audience.llm.scratch import saved
 
 BUCKET_BYTES = 8 << 20
+#: Buckets whose offsets are broadcast (24 MB); more are joined by a shuffle.
+BROADCAST_BUCKETS = 1_000_000
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -67,6 +69,8 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
             F.sum("n").over(Window.partitionBy()).alias("total"),
         )
     )
+    if buckets <= BROADCAST_BUCKETS:
+        offsets = F.broadcast(offsets)
     place = F.col("before") + F.col("at")
     return (
         written.join(offsets, "bucket")
