@@ -21,7 +21,8 @@ from audience.llm.batches import blocks, column, map_texts, utf8
 from audience.llm.words import SPACED, hashes, mix, spans, windows, word_bytes
 
 BUCKETS = 1 << 16
-SMOOTHING = 1.0
+#: The part of the raw model in the trusted one, so that no single word decides.
+RAW_SHARE = 0.1
 THRESHOLD = -0.2
 REPEAT_WORDS = 5
 LINES = word_bytes(b"\n")
@@ -74,8 +75,8 @@ def log_ratios(rows: DataFrame, trusted_keys: DataFrame, text: str = "text", key
         counts[:, row.bucket] = row.raw, row.trusted
     if not counts[1].any():
         return np.zeros(BUCKETS)
-    raw, trusted = (np.log((c + SMOOTHING) / (c.sum() + SMOOTHING * BUCKETS)) for c in counts)
-    return trusted - raw
+    raw, trusted = counts / counts.sum(axis=1, keepdims=True)
+    return np.log((1 - RAW_SHARE) * np.divide(trusted, raw, out=np.ones(BUCKETS), where=raw > 0) + RAW_SHARE)
 
 
 def _per_text(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:

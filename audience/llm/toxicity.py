@@ -30,7 +30,7 @@ from audience.llm.sampling import labelled_sample
 
 #: Labelled documents that a classifier is fitted on, at most.
 SAMPLE_DOCS = 24_000
-TOXIC_BYTES, ORDINARY_BYTES = 8_192, 65_536
+TOXIC_BYTES, ORDINARY_BYTES = 32_768, 65_536
 WINDOW_CHARS = 48
 THRESHOLDS = np.array([2, 3, 4, 5, 6, 7, 8, 10, 12])
 MEMO_WINDOWS = 1_500_000
@@ -145,21 +145,24 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
-    """Train the dictionaries on two thirds of the documents and calibrate on the rest.
+    """Train the dictionaries on two thirds of each class and calibrate on the rest.
 
     Without any toxic document nothing looks toxic.
     """
     bags: tuple[Counter, Counter] = Counter(), Counter()
     seen = [0, 0]
-    for i, (text, label) in enumerate(zip(texts, toxic, strict=True)):
-        if i % 3:
+    held: list[tuple[str, int]] = []
+    for text, label in zip(texts, toxic, strict=True):
+        seen[label] += 1
+        if seen[label] % 3 == 0:
+            held.append((text, label))
+        else:
             bags[label].update({w.strip(PUNCTUATION) for w in windows_of(text)})
-            seen[label] += 1
     common = [w for w, _ in sorted(bags[0].items(), key=lambda x: (-x[1], x[0]))[:60_000]]
     telling = _telling(bags[1], bags[0], max(1, seen[1]), seen[0])
     distance = Distance(train_dictionary(telling, TOXIC_BYTES), train_dictionary(common, ORDINARY_BYTES))
-    features = np.array([distance.features(t) for t in texts[::3]]).reshape(-1, len(THRESHOLDS) + 5)
-    return ToxicityModel(distance, _logistic(features, np.array(toxic[::3], float)))
+    features = np.array([distance.features(t) for t, _ in held]).reshape(-1, len(THRESHOLDS) + 5)
+    return ToxicityModel(distance, _logistic(features, np.array([label for _, label in held], float)))
 
 
 def fit_on(rows: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", most: int = SAMPLE_DOCS) -> ToxicityModel:
