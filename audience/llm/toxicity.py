@@ -33,7 +33,7 @@ SAMPLE_DOCS = 24_000
 TOXIC_BYTES, ORDINARY_BYTES = 32_768, 65_536
 WINDOW_CHARS = 48
 THRESHOLDS = np.array([2, 3, 4, 5, 6, 7, 8, 10, 12])
-MEMO_WINDOWS = 1_500_000
+MEMO_WINDOWS = 500_000
 CODES = np.random.default_rng(7).integers(0, 256, (256, 4), dtype=np.uint8)
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>"
 
@@ -185,7 +185,9 @@ def score_toxicity(
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        fitted = shared.value
+        # A worker keeps what was broadcast; what a task remembers of its windows must go with it.
+        given = shared.value
+        fitted = ToxicityModel(Distance(given.distance.toxic, given.distance.ordinary), given.weights)
         return lambda texts: {"score": fitted.score([t.as_py() or "" for t in texts])}
 
     return map_texts(rows, text, output, FIELDS, start, keep)
