@@ -23,7 +23,8 @@ KNOWN_STATUSES = ("pending", "pending_error", "updated", "error", "processing")
 SUPER_ADMIN = "superAdmin"
 
 _EMPTY_JSON_ARRAY = r"^\s*\[\s*\]\s*$"
-_JSON_INT_ARRAY = r"^\s*\[\s*(-?(0|[1-9][0-9]*)\s*(,\s*-?(0|[1-9][0-9]*)\s*)*)?\]\s*$"
+# Only a first sieve: a pattern with nested repetition overflows the stack on long lists.
+_INT_ARRAY_TEXT = r"^\s*\[[\s0-9,-]*\]\s*$"
 
 
 def col(c: str | Column) -> Column:
@@ -57,7 +58,7 @@ def parse_id_list(text: str | Column) -> Column:
     """
     c = col(text)
     parsed = F.from_json(c, "array<bigint>")
-    well_formed = c.rlike(_JSON_INT_ARRAY) & parsed.isNotNull() & (
+    well_formed = c.rlike(_INT_ARRAY_TEXT) & parsed.isNotNull() & (
         F.size(F.filter(parsed, lambda x: x.isNull())) == 0)
     return (F.when(c.isNull(), F.array().cast("array<bigint>"))
             .when(well_formed, F.array_distinct(parsed)))

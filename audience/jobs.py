@@ -20,7 +20,7 @@ from audience.functions.columns import SEG, parse_id_list
 from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
 from audience.plans import chained, store
 from audience.plans.refresh import SegmentRefresh
-from audience.plans.sync import RunSettings, SyncRun, dry_run_sender
+from audience.plans.sync import RunSettings, SyncRun, tables_after
 from audience.sources import intake
 from audience.sources.tables import SCHEMAS, Tables
 
@@ -125,15 +125,14 @@ def unscoped_filters(spark: SparkSession, folder: str, tenant_ids=None) -> DataF
 def live_prior_membership(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
     """Distinct live prior members of every due segment (the diff's baseline)."""
     r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
-    return diffs.live_prior(r.tables["membership_read"], r.due, len(r.due_rows))
+    return diffs.live_prior(r.tables["membership_read"], r.due)
 
 
 def purged_members(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
     """Everyone to remove from due purge segments (the filter is never run)."""
     r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
     purge = r.due.where(F.col("mode") == "purge")
-    n = sum(1 for x in r.due_rows if x["mode"] == "purge")
-    return diffs.purged_members(r.tables["membership_read"], purge, n)
+    return diffs.purged_members(r.tables["membership_read"], purge)
 
 
 def membership_diff(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
@@ -235,7 +234,7 @@ def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
 # -- intake ---------------------------------------------------------------------
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str, output_root: str | None) -> DataFrame:
-    path = store.join_path(output_root or store.runs_root(spark), "quarantine", name)
+    path = store.join_path(output_root or store.runs_root(spark), f"quarantine-{uuid.uuid4().hex}", name)
     store.publish(df, path)
     return store.read_published(spark, path, df.schema)
 
@@ -259,14 +258,14 @@ def status_claimed(spark: SparkSession, folder: str, run_ts: _dt.datetime | None
                    tenant_ids=None) -> DataFrame:
     """The catalog with every due segment marked processing at run start."""
     r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
-    return status.status_claimed(r.tables["segments"], r.due, len(r.due_rows), run_clock(run_ts))
+    return status.status_claimed(r.tables["segments"], r.due, run_clock(run_ts))
 
 
 def status_after(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
                  tenant_ids=None) -> DataFrame:
     """The catalog after a run: successes updated, failures in an error state."""
     r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
-    return status.status_after(r.tables["segments"], r.outcomes, len(r.due_rows), run_clock(run_ts))
+    return status.status_after(r.tables["segments"], r.outcomes, run_clock(run_ts))
 
 
 def segment_status_counts(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
@@ -304,7 +303,7 @@ def _replaced(spark: SparkSession, folder: str, table: str, run_ts, created_by,
     r = SegmentRefresh(spark, t, tenant_ids)
     ok = r.succeeded_keys()
     df = membership.replace_segments(
-        t[table], spark.createDataFrame(ok, "nonprofit_id bigint, segment_id bigint"), len(ok),
+        t[table], spark.createDataFrame(ok, "nonprofit_id bigint, segment_id bigint"),
         membership.new_member_rows(r.diff, s.run_ts, s.created_by))
     path = store.join_path(s.output_root or store.runs_root(spark), s.run_id, table)
     store.publish(df, path, ("nonprofit_id",))
@@ -438,33 +437,34 @@ def feed_batch_plan(spark: SparkSession, folder: str, cache_batch: int = feeds.C
 
 # -- whole runs -----------------------------------------------------------------
 
-def full_sync(spark: SparkSession, folder: str, run_id: str | None = None,
+def full_sync(spark: SparkSession, folder: str, sender, run_id: str | None = None,
               run_ts: _dt.datetime | None = None, created_by: str = "audience-refresh",
               host: str = "segments.example.org", function_name: str = "journey-trigger",
-              sender=None, output_root: str | None = None, resume: bool = False,
-              on_step=None) -> DataFrame:
-    """The whole run for every active tenant; returns the change summary."""
+              output_root: str | None = None, resume: bool = False,
+              on_step=None, previous_run: str | None = None) -> DataFrame:
+    """The whole run for every active tenant; returns the change summary.
+
+    With ``previous_run``, the folder of a finished run, this run starts from
+    the membership and statuses that one left.
+    """
     s = _settings(run_ts, run_id, created_by=created_by, host=host,
                   journey_function=function_name, output_root=output_root,
-                  sender=sender or dry_run_sender)
-    return SyncRun(spark, _tables(spark, folder), s, resume=resume, on_step=on_step).run()
+                  sender=sender)
+    t = _tables(spark, folder)
+    t = tables_after(t, previous_run) if previous_run else t
+    return SyncRun(spark, t, s, resume=resume, on_step=on_step).run()
 
 
-def tenant_sync(spark: SparkSession, folder: str, nonprofit_id=None, run_id: str | None = None,
+def tenant_sync(spark: SparkSession, folder: str, nonprofit_id, sender, run_id: str | None = None,
                 run_ts: _dt.datetime | None = None, created_by: str = "audience-refresh",
                 host: str = "segments.example.org", function_name: str = "journey-trigger",
-                sender=None, output_root: str | None = None) -> DataFrame:
-    """The whole run for one tenant (even an inactive one); other tenants are left as they were.
-
-    Without ``nonprofit_id`` the tenant with the most due segments is run.
-    """
+                output_root: str | None = None) -> DataFrame:
+    """The whole run for one tenant (even an inactive one); other tenants are left as they were."""
     t = _tables(spark, folder)
-    if nonprofit_id is None:
-        nonprofit_id = _busiest_tenant(t)
     tenant = validate_tenant_id(nonprofit_id)
     s = _settings(run_ts, run_id, created_by=created_by, host=host,
                   journey_function=function_name, output_root=output_root,
-                  sender=sender or dry_run_sender)
+                  sender=sender)
     return SyncRun(spark, t, s, tenant_ids=[tenant]).run()
 
 
@@ -480,15 +480,6 @@ def validate_tenant_id(value) -> int:
     raise ValueError(f"invalid tenant id: {value!r}")
 
 
-def _busiest_tenant(t: Tables) -> int:
-    due = catalog.due_segments(t["segments"], catalog.active_tenants(t["tenants"]))
-    row = (due.groupBy("nonprofit_id").count()
-           .orderBy(F.col("count").desc(), F.col("nonprofit_id")).first())
-    if row is None:
-        raise ValueError("no tenant has due segments")
-    return int(row["nonprofit_id"])
-
-
 def chained_refresh(spark: SparkSession, folder: str, run_ts: _dt.datetime | None = None,
                     max_rounds: int = 20, tenant_ids=None) -> DataFrame:
     """Refresh rounds until segments built on other segments stop changing."""

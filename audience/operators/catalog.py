@@ -113,7 +113,9 @@ def stranded_segments(segments: DataFrame, as_of: _dt.datetime, age_hours: int =
 
 
 _MEMBERSHIP_REF = r"(?i)\bmembership(_read)?\b"
-_SEGMENT_REF = r"(?i)segment_id\s*=\s*([0-9]+)"
+# The comparisons that name segments: one id on either side, or a list of them.
+_SEGMENT_REFS = (r"(?i)segment_id\s*=\s*'?([0-9]+)", r"(?i)([0-9]+)'?\s*=\s*(?:\w+\.)?segment_id\b",
+                 r"(?i)segment_id\s+in\s*\(([0-9',\s]*)\)")
 
 
 def dependent_segments(segments: DataFrame) -> DataFrame:
@@ -128,8 +130,9 @@ def dependent_segments(segments: DataFrame) -> DataFrame:
     cat = catalog_segments(segments).where(F.col("filter_generated_sql").rlike(_MEMBERSHIP_REF))
     deps = cat.select(
         "nonprofit_id", "segment_id",
-        F.explode_outer(F.array_distinct(
-            F.regexp_extract_all("filter_generated_sql", F.lit(_SEGMENT_REF), 1))).alias("dep"))
+        F.explode_outer(F.array_distinct(F.regexp_extract_all(
+            F.array_join(F.concat(*[F.regexp_extract_all("filter_generated_sql", F.lit(p), 1)
+                                    for p in _SEGMENT_REFS]), " "), F.lit("[0-9]+"), 0))).alias("dep"))
     deps = deps.select("nonprofit_id", "segment_id",
                        F.col("dep").cast("bigint").alias("depends_on_segment_id"))
     known = catalog_segments(segments).select(

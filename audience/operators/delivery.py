@@ -53,14 +53,14 @@ def _attempt(sender, message: dict) -> tuple[bool, str | None]:
     try:
         result = sender(message)
     except Exception as e:  # the sender's failure is this attempt's outcome
-        return False, f"{type(e).__name__}: {e}"[:500] or "sender raised"
+        return False, f"{type(e).__name__}: {e}"
     if isinstance(result, tuple):
         ok, error = bool(result[0]), (result[1] if len(result) > 1 else None)
     else:
         ok, error = bool(result), None
     if ok:
         return True, None
-    return False, (str(error) if error else "delivery failed")[:500]
+    return False, str(error) if error else "delivery failed"
 
 
 def _message(row, attempt: int) -> dict:

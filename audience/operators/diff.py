@@ -16,34 +16,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience.functions.columns import FIRST_LOAD_STATUSES, KEY, SEG, is_live, ts_literal
+from audience.plans.store import sized
 
-# A side with at most this many rows is broadcast. Only applied to frames
-# whose row count is known on the driver (segment lists), never to data.
-BROADCAST_ROWS = 200_000
-
-
-def small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its known row count is small enough."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def live_prior(membership_read: DataFrame, segs: DataFrame, n_segs: int) -> DataFrame:
+def live_prior(membership_read: DataFrame, segs: DataFrame) -> DataFrame:
     """Distinct live prior members of ``segs`` with their number of live rows."""
     return (membership_read.where(is_live("deleted"))
-            .join(small(segs.select(*SEG), n_segs), list(SEG), "left_semi")
+            .join(sized(segs.select(*SEG), "segments"), list(SEG), "left_semi")
             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("live_rows")))
 
 
-def purged_members(membership_read: DataFrame, purge_segs: DataFrame, n_segs: int) -> DataFrame:
+def purged_members(membership_read: DataFrame, purge_segs: DataFrame) -> DataFrame:
     """Every supporter with any prior row in a purged segment, soft-deleted ones included."""
     return (membership_read.select(*KEY)
-            .join(small(purge_segs.select(*SEG), n_segs), list(SEG), "left_semi")
+            .join(sized(purge_segs.select(*SEG), "segments"), list(SEG), "left_semi")
             .distinct())
 
 
 def membership_diff(matches: DataFrame, membership_read: DataFrame,
-                    refresh_segs: DataFrame, n_refresh: int,
-                    purge_segs: DataFrame, n_purge: int) -> DataFrame:
+                    refresh_segs: DataFrame, purge_segs: DataFrame) -> DataFrame:
     """Added, retained and removed members of refreshed and purged segments.
 
     ``matches`` holds distinct keys of segments whose filter succeeded.
@@ -56,10 +46,11 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
     aggregate, so its shuffle is shared. The aggregate is hashed on the
     member key, which is also the key of the full outer join that follows.
     """
-    segs = (refresh_segs.select(*SEG, F.lit("refresh").alias("_mode"))
-            .unionByName(purge_segs.select(*SEG, F.lit("purge").alias("_mode"))))
+    segs = (refresh_segs.select(*SEG, "fires", F.lit("refresh").alias("_mode"))
+            .unionByName(purge_segs.select(*SEG, F.lit(False).alias("fires"), F.lit("purge").alias("_mode"))))
+    segs = sized(segs, "segments")
     prior = (membership_read.select(*KEY, is_live("deleted").cast("int").alias("_live"))
-             .join(small(segs, n_refresh + n_purge), list(SEG))
+             .join(segs.drop("fires"), list(SEG))
              .groupBy(*KEY)
              .agg(F.max("_live").alias("_live"), F.max("_mode").alias("_mode")))
     live = (prior.where((F.col("_mode") == "refresh") & (F.col("_live") == 1))
@@ -70,7 +61,7 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
               .when(F.col("_match"), "added")
               .otherwise("removed"))
     refreshed = (joined.select(*KEY, change.alias("change"))
-                 .join(small(refresh_segs.select(*SEG, "fires"), n_refresh), list(SEG))
+                 .join(segs.where("_mode = 'refresh'").select(*SEG, "fires"), list(SEG))
                  .select(*KEY, "change",
                          ((F.col("change") == "added") & F.col("fires")).alias("journey"),
                          F.lit("refresh").alias("mode")))

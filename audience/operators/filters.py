@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import itertools
 import logging
+import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -36,12 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience.functions.columns import KEY, SEG
-from audience.plans.store import scratch_path
+from audience.plans.store import scratch_path, sized
 from audience.sources.tables import FILTER_TABLES
 
-# Segment lists up to this many keys are broadcast to the tasks.
-BROADCAST_ROWS = 200_000
-
 # Kinds of profile rows.
 OK, NULL_ID, BAD_ID = 0, 1, 2
 
@@ -96,10 +95,8 @@ class Evaluation:
             rows, "nonprofit_id bigint, segment_id bigint, problem string, error_details string")
 
     def ok_frame(self) -> DataFrame:
-        """Succeeded segment keys, broadcast when the (known) count is small."""
-        keys = self.ok_keys()
-        frame = segment_frame(self.spark, keys)
-        return F.broadcast(frame) if len(keys) <= BROADCAST_ROWS else frame
+        """Succeeded segment keys."""
+        return sized(segment_frame(self.spark, self.ok_keys()), "succeeded")
 
     def matches(self) -> DataFrame:
         """Distinct ``(nonprofit_id, segment_id, supporter_id)`` of segments that succeeded."""
@@ -108,19 +105,31 @@ class Evaluation:
                 .select(*KEY))
 
 
-def register_filter_tables(tables) -> None:
-    """Expose the tables filters read under the names they use for them."""
-    for name in FILTER_TABLES:
-        tables[name].createOrReplaceTempView(name)
+@contextmanager
+def filter_views(tables):
+    """Views of the tables that filters read, by table, under names no other run uses.
+
+    They are needed only while filters are analysed.
+    """
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in FILTER_TABLES}
+    try:
+        for name, view in views.items():
+            tables[name].createOrReplaceTempView(view)
+        yield views
+    finally:
+        for view in views.values():
+            tables.spark.catalog.dropTempView(view)
 
 
-def wrap(sql: str) -> str:
+def wrap(sql: str, views: dict[str, str]) -> str:
     """The filter as a derived table; its own lines keep trailing comments harmless.
 
+    The names that it uses for its tables stand for the given views.
     Wrapping also means only a query can be run: a statement such as
     ``DROP TABLE`` does not parse inside ``FROM (...)``.
     """
-    return f"SELECT * FROM (\n{sql}\n) AS segment_filter"
+    named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+    return f"WITH {named} SELECT * FROM (\n{sql}\n) AS segment_filter"
 
 
 def _id_expression(dtype: T.DataType, c: F.Column) -> F.Column | None:
@@ -140,18 +149,30 @@ class Analysed:
     failure: Failure | None = None
 
 
-def analyse(spark: SparkSession, definition: Definition) -> Analysed:
-    """Analyse one filter without running it."""
+# SQLSTATE classes of errors that an expression raises: data exceptions, failed
+# assertions and errors found while analysing.
+_FILTER_FAULT = re.compile(r"SQLSTATE: ?(2|42|P0)")
+
+
+def is_filter_fault(e: Exception) -> bool:
+    """Whether the filter's own text caused the error, not storage or the cluster."""
+    return isinstance(e, (ParseException, AnalysisException)) or bool(_FILTER_FAULT.search(str(e)))
+
+
+def analyse(spark: SparkSession, definition: Definition, views: dict[str, str]) -> Analysed:
+    """Analyse one filter without running it; it may use the parameter ``:nonprofit_id``."""
     if definition.sql is None or not definition.sql.strip():
         return Analysed(definition, failure=Failure("parse", "the filter text is empty"))
     try:
-        df = spark.sql(wrap(definition.sql))
+        df = spark.sql(wrap(definition.sql, views), args={"nonprofit_id": definition.nonprofit_id})
     except ParseException as e:
-        return Analysed(definition, failure=Failure("parse", _short(e)))
+        return Analysed(definition, failure=Failure("parse", _text(e)))
     except AnalysisException as e:
-        return Analysed(definition, failure=Failure("analysis", _short(e)))
+        return Analysed(definition, failure=Failure("analysis", _text(e)))
     except Exception as e:  # other planner errors surface while analysing
-        return Analysed(definition, failure=Failure("analysis", _short(e)))
+        if not is_filter_fault(e):
+            raise
+        return Analysed(definition, failure=Failure("analysis", _text(e)))
     fields = [f for f in df.schema.fields if f.name.lower() == "supporter_id"]
     if not fields:
         return Analysed(definition, failure=Failure(
@@ -173,9 +194,8 @@ def analyse(spark: SparkSession, definition: Definition) -> Analysed:
     return Analysed(definition, frame=stamped)
 
 
-def _short(e: Exception, limit: int = 2000) -> str:
-    text = str(e).strip() or type(e).__name__
-    return text[:limit]
+def _text(e: Exception) -> str:
+    return str(e).strip() or type(e).__name__
 
 
 def _profile_of(frames: list[DataFrame]) -> DataFrame:
@@ -200,17 +220,12 @@ def _run_groups(spark: SparkSession, items: list[Analysed], base: str,
     try:
         _profile_of([a.frame for a in items]).write.mode("errorifexists").parquet(path)
         return [path]
-    except Exception as e:  # a run-time error inside one of the filters
+    except Exception as e:
+        if not is_filter_fault(e):
+            raise
         if len(items) == 1:
-            # Run a lone filter once more before blaming it, so a transient
-            # infrastructure failure (a lost executor) does not fail a segment.
-            retry = f"{base}/group-{next(counter)}"
-            try:
-                _profile_of([items[0].frame]).write.mode("errorifexists").parquet(retry)
-                return [retry]
-            except Exception as again:
-                failures[items[0].definition.key] = Failure("runtime", _short(again))
-                return []
+            failures[items[0].definition.key] = Failure("runtime", _text(e))
+            return []
         mid = len(items) // 2
         return (_run_groups(spark, items[:mid], base, failures, counter)
                 + _run_groups(spark, items[mid:], base, failures, counter))
@@ -231,11 +246,10 @@ def quiet_query_errors():
 def analyse_all(spark: SparkSession, tables, definitions: list[Definition],
                 concurrency: int = DEFAULT_CONCURRENCY):
     """Analyse every definition; returns (healthy analyses, failures by key)."""
-    register_filter_tables(tables)
     failures: dict[tuple[int, int], Failure] = {}
     healthy: list[Analysed] = []
-    with quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
-        for a in pool.map(lambda d: analyse(spark, d), definitions):
+    with filter_views(tables) as views, quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
+        for a in pool.map(lambda d: analyse(spark, d, views), definitions):
             if a.failure is not None:
                 failures[a.definition.key] = a.failure
             else:
@@ -362,8 +376,8 @@ def preview_query(spark: SparkSession, tables, sql: str) -> DataFrame:
     stored filters, the text is wrapped as a derived table, so only a query
     can run.
     """
-    register_filter_tables(tables)
-    return spark.sql(wrap(sql))
+    with filter_views(tables) as views:
+        return spark.sql(wrap(sql, views))
 
 
 def repeat_counts(ev: Evaluation) -> DataFrame:

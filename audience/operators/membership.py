@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience.functions.columns import KEY, SEG, is_live, ts_literal
-from audience.operators.diff import small
+from audience.plans.store import sized
 
 MEMBERSHIP_COLUMNS = ("nonprofit_id", "segment_id", "supporter_id", "created_at", "created_by",
                       "deleted")
@@ -38,14 +38,13 @@ def new_member_rows(diff: DataFrame, run_ts: _dt.datetime, created_by: str,
                           F.lit(created_by).alias("created_by"), F.lit(False).alias("deleted"))
 
 
-def replace_segments(table: DataFrame, succeeded: DataFrame, n_succeeded: int,
-                     fresh: DataFrame) -> DataFrame:
+def replace_segments(table: DataFrame, succeeded: DataFrame, fresh: DataFrame) -> DataFrame:
     """``table`` with every row of a succeeded segment replaced by ``fresh``.
 
     Rows of any other segment are kept exactly, repeats and soft-deleted rows
     included. A succeeded segment without fresh rows (a purge) ends empty.
     """
-    kept = table.join(small(succeeded.select(*SEG), n_succeeded), list(SEG), "left_anti")
+    kept = table.join(sized(succeeded.select(*SEG), "succeeded"), list(SEG), "left_anti")
     return kept.select(*MEMBERSHIP_COLUMNS).unionByName(fresh.select(*MEMBERSHIP_COLUMNS))
 
 

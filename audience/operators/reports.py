@@ -22,10 +22,10 @@ def segment_reach(membership: DataFrame, supporters: DataFrame) -> DataFrame:
 
     ``reachable`` members have a non-blank e-mail and ``email_opt_in`` true;
     ``distinct_emails`` counts their addresses after trimming and lower-casing,
-    since two supporters may share one address.
+    since two supporters may share one address. Deleted profiles have no e-mail.
     """
     email = F.lower(F.trim(F.col("email")))
-    profile = supporters.select(
+    profile = supporters.where(is_live("deleted")).select(
         "supporter_id",
         F.when(email != "", email).alias("_email"),
         is_true("email_opt_in").alias("_opt_in"))
@@ -46,9 +46,9 @@ def segment_giving(membership: DataFrame, gifts: DataFrame) -> DataFrame:
     compared trimmed and case-folded; anonymous gifts and gifts without an
     amount are left out.
     """
-    ok = (gifts.dropDuplicates(["gift_id"])
-          .where((F.lower(F.trim("status")) == "succeeded") & F.col("supporter_id").isNotNull()
-                 & F.col("amount").isNotNull())
+    ok = (gifts.where((F.lower(F.trim("status")) == "succeeded") & F.col("supporter_id").isNotNull()
+                      & F.col("amount").isNotNull())
+          .dropDuplicates(["gift_id"])
           .groupBy("nonprofit_id", "supporter_id", F.upper(F.trim("currency")).alias("currency"))
           .agg(F.count(F.lit(1)).alias("_gifts"), F.sum("amount").alias("_amount"),
                F.max("gifted_at").alias("_last")))
@@ -66,7 +66,8 @@ SEGMENT_REACH_SQL = """
 WITH live AS (SELECT DISTINCT nonprofit_id, segment_id, supporter_id FROM membership_read
               WHERE COALESCE(deleted, false) = false),
      p AS (SELECT supporter_id, NULLIF(lower(trim(email)), '') AS e,
-                  COALESCE(email_opt_in, false) AS opt FROM supporters)
+                  COALESCE(email_opt_in, false) AS opt FROM supporters
+           WHERE NOT COALESCE(deleted, false))
 SELECT l.nonprofit_id, l.segment_id, count(*) AS live_members, count(p.e) AS with_email,
        count(*) FILTER (WHERE p.e IS NOT NULL AND p.opt) AS reachable,
        count(DISTINCT CASE WHEN p.e IS NOT NULL AND p.opt THEN p.e END) AS distinct_emails

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience.functions.columns import SEG, ts_literal
-from audience.operators.diff import small
+from audience.plans.store import sized
 
 SEGMENT_COLUMNS = ("nonprofit_id", "segment_id", "segment_name", "filter_generated_sql", "list",
                    "status", "deleted", "segment_added_by", "updated_at", "status_at",
                    "error_details")
 
 
-def status_claimed(segments: DataFrame, due: DataFrame, n_due: int, run_ts: _dt.datetime) -> DataFrame:
+def status_claimed(segments: DataFrame, due: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Due segments marked ``processing`` at run start, old error text cleared."""
-    hit = small(due.select(*SEG).distinct().withColumn("_hit", F.lit(True)), n_due)
+    hit = sized(due.select(*SEG).distinct().withColumn("_hit", F.lit(True)), "due")
     j = segments.join(hit, list(SEG), "left")
     on = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select(*[
@@ -34,12 +34,11 @@ def status_claimed(segments: DataFrame, due: DataFrame, n_due: int, run_ts: _dt.
         else F.col(c) for c in SEGMENT_COLUMNS])
 
 
-def status_after(segments: DataFrame, outcomes: DataFrame, n_outcomes: int,
-                 run_ts: _dt.datetime) -> DataFrame:
+def status_after(segments: DataFrame, outcomes: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """The catalog after a run: ``updated`` for successes, an error state for failures."""
-    o = small(outcomes.select(*SEG, F.col("new_status").alias("_new"),
+    o = sized(outcomes.select(*SEG, F.col("new_status").alias("_new"),
                               F.col("error_details").alias("_err"), F.lit(True).alias("_hit")),
-              n_outcomes)
+              "outcomes")
     j = segments.join(o, list(SEG), "left")
     on = F.coalesce(F.col("_hit"), F.lit(False))
     out = []

@@ -116,7 +116,7 @@ class SegmentRefresh:
             ok_refresh, "nonprofit_id bigint, segment_id bigint, fires boolean")
         purge_segs = self.spark.createDataFrame(purges, "nonprofit_id bigint, segment_id bigint")
         df = diffs.membership_diff(self.evaluation.matches(), self.tables["membership_read"],
-                                   refresh_segs, len(ok_refresh), purge_segs, len(purges))
+                                   refresh_segs, purge_segs)
         path = scratch_path(self.spark, "diff")
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(DIFF_SCHEMA).parquet(path)
@@ -127,4 +127,4 @@ class SegmentRefresh:
 
     def segment_names(self) -> DataFrame:
         return (catalog.catalog_segments(self.tables["segments"])
-                .select(*SEG, F.trim("segment_name").alias("segment_name")))
+                .select(*SEG, F.regexp_replace("segment_name", r"^\s+|\s+$", "").alias("segment_name")))

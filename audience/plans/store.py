@@ -32,6 +32,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/audience/{name}-{uuid.uuid4().hex}"
 
 
+def sized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to scratch and read back.
+
+    The planner then knows its size in bytes, and broadcasts it or not by
+    ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def runs_root(spark: SparkSession) -> str:
     """Default parent folder of run outputs when the caller names none."""
     return f"{checkpoint_root(spark)}/audience/runs"
@@ -67,6 +78,9 @@ def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str
     """
     spark = df.sparkSession
     attempt = f"attempt-{uuid.uuid4().hex}"
+    if partition_by:
+        # Else every task writes a file for each value; large values are still split.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

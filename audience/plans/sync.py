@@ -6,8 +6,9 @@ reader either sees a whole run or none of it. Inputs are never written.
 
 A run that stopped part-way is resumed by running again with the same
 ``run_id`` and ``run_ts`` and ``resume=True``: finished steps are reused,
-unfinished ones are recomputed from the same immutable inputs (so no member
-row is doubled and nobody looks new because a copy was already cleared), and
+unfinished ones are derived from the diff and the outcomes that the run wrote
+first (so no filter runs again and all outputs agree, whatever has changed in
+the tables meanwhile), and
 batches that already have a successful receipt are not sent again.
 """
 
@@ -17,7 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from pyspark.sql import types as T
 from audience.functions.columns import SEG
 from audience.operators import delivery, feeds, filters, membership, status
 from audience.operators.catalog import tenant_frame
-from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS, dry_run_sender
+from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS
 from audience.plans import store
-from audience.plans.refresh import SegmentRefresh
-from audience.sources.tables import Tables
+from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh
+from audience.sources.tables import SCHEMAS, Tables
 
 
 @dataclass
@@ -45,7 +46,8 @@ class RunSettings:
     journey_batch: int = feeds.JOURNEY_BATCH
     cache_backoff: tuple = delivery.CACHE_BACKOFF
     output_root: str | None = None
-    sender: Callable = field(default=dry_run_sender)
+    # Sends one message; a whole run needs one.
+    sender: Callable | None = None
     # Load one membership row per filter output row (repeats kept) instead of
     # one per member; the diff and the feeds are the same either way.
     keep_repeats: bool = False
@@ -69,6 +71,8 @@ class SyncRun:
     def __init__(self, spark: SparkSession, tables: Tables, settings: RunSettings,
                  tenant_ids=None, resume: bool = False,
                  on_step: Callable[[str], None] | None = None):
+        if settings.sender is None:
+            raise ValueError("a run needs a sender; dry_run_sender sends nothing")
         self.spark = spark
         self.tables = tables
         self.settings = settings
@@ -115,17 +119,37 @@ class SyncRun:
         """A written step, read with its schema (partition columns keep their type)."""
         return store.read_published(self.spark, self.path(step), schema)
 
+    def _pin_evaluation(self) -> DataFrame | None:
+        """Write what the filters returned, or take it from the run that is resumed.
+
+        Returns how often each filter returned a member, if the run keeps repeats.
+        """
+        r, base = self.refresh, self.path("evaluation")
+        parts = {"outcomes": OUTCOME_SCHEMA, "diff": DIFF_SCHEMA}
+        if self.settings.keep_repeats:
+            parts["repeats"] = REPEATS_SCHEMA
+        if not (self.resume and store.is_committed(self.spark, base)):
+            store.publish(r.outcomes, store.join_path(base, "outcomes"))
+            store.publish(r.diff, store.join_path(base, "diff"))
+            if self.settings.keep_repeats:
+                store.publish(filters.repeat_counts(r.evaluation), store.join_path(base, "repeats"))
+            store.mark_committed(self.spark, base)
+        pinned = {name: store.read_published(self.spark, store.join_path(base, name), schema)
+                  for name, schema in parts.items()}
+        r.outcome_rows = [tuple(row) for row in pinned["outcomes"].collect()]
+        r.outcomes, r.diff = pinned["outcomes"], pinned["diff"]
+        return pinned.get("repeats")
+
     # -- steps --------------------------------------------------------------
     def run(self) -> DataFrame:
         s, r, t = self.settings, self.refresh, self.tables
-        n_due = len(r.due_rows)
-        self._write("segments_claimed", status.status_claimed(t["segments"], r.due, n_due, s.run_ts))
+        repeats = self._pin_evaluation()
+        self._write("segments_claimed", status.status_claimed(t["segments"], r.outcomes, s.run_ts))
 
         diff = r.diff
         staged = diff.select(*SEG, "supporter_id", "change", "journey")
         ok_keys = r.succeeded_keys()
         succeeded = self.spark.createDataFrame(ok_keys, "nonprofit_id bigint, segment_id bigint")
-        repeats = filters.repeat_counts(r.evaluation) if s.keep_repeats else None
         fresh = membership.new_member_rows(diff, s.run_ts, s.created_by, repeats)
         # The change tables, both membership copies and the final catalog depend
         # only on the diff, so they are written side by side.
@@ -136,10 +160,10 @@ class SyncRun:
             ("removals", staged.where(F.col("change") == "removed")
              .select(*SEG, "supporter_id"), ("nonprofit_id",)),
             ("membership", membership.replace_segments(
-                t["membership"], succeeded, len(ok_keys), fresh), ("nonprofit_id",)),
+                t["membership"], succeeded, fresh), ("nonprofit_id",)),
             ("membership_read", membership.replace_segments(
-                t["membership_read"], succeeded, len(ok_keys), fresh), ("nonprofit_id",)),
-            ("segments", status.status_after(t["segments"], r.outcomes, n_due, s.run_ts), ()),
+                t["membership_read"], succeeded, fresh), ("nonprofit_id",)),
+            ("segments", status.status_after(t["segments"], r.outcomes, s.run_ts), ()),
         ])
 
         boxes = self._write_all([
@@ -193,12 +217,24 @@ class SyncRun:
         return store.read_published(self.spark, self.path(f"outbox_{feed}"), OUTBOX_SCHEMA)
 
 
+def tables_after(tables: Tables, run_folder: str) -> Tables:
+    """``tables`` as a finished run left them: the input of the run after it."""
+    if not store.is_committed(tables.spark, run_folder):
+        raise ValueError(f"the run in {run_folder} has not finished; resume it first")
+    changed = ("membership", "membership_read", "segments", "tenant_control")
+    return tables.with_frames(**{name: store.read_published(
+        tables.spark, store.join_path(run_folder, name), SCHEMAS[name]) for name in changed})
+
+
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("nonprofit_id", T.LongType()), T.StructField("segment_id", T.LongType()),
     T.StructField("batch_idx", T.LongType()), T.StructField("batch_size", T.LongType()),
     T.StructField("route", T.StringType()), T.StructField("payload", T.StringType())])
 
+REPEATS_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in
+                               ("nonprofit_id", "segment_id", "supporter_id", "repeats")])
+
 RECEIPT_STRUCT = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("nonprofit_id", T.LongType()), T.StructField("segment_id", T.LongType()),

@@ -58,7 +58,7 @@ def test_diff_set_algebra(spark, prior_live, prior_dead, matches, fires):
                               "nonprofit_id bigint, segment_id bigint, supporter_id bigint")
     segs = spark.createDataFrame([(1, 1, fires)], "nonprofit_id bigint, segment_id bigint, fires boolean")
     none = spark.createDataFrame([], "nonprofit_id bigint, segment_id bigint")
-    d = diffs.membership_diff(m, mr, segs, 1, none, 0).collect()
+    d = diffs.membership_diff(m, mr, segs, none).collect()
     by = {c: {r["supporter_id"] for r in d if r["change"] == c} for c in ("added", "retained", "removed")}
     assert by["added"] == matches - prior_live
     assert by["retained"] == matches & prior_live
