@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def column(name: str) -> Column:
@@ -66,18 +66,23 @@ def map_texts(
     """
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() != output.lower()]
     source = free_name(kept, "text_in")
+    # A text that is returned anyway is not sent a second time.
+    sent = text in kept and isinstance(rows.schema[text].dataType, StringType)
+    at = kept.index(text) if sent else len(kept)
     schema = StructType([*rows.select([column(c) for c in kept]).schema.fields, StructField(output, fields)])
     types = [(f.name, to_arrow_type(f.dataType)) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for block in blocks(batch, len(kept)):
-                found = work(*block.columns[len(kept) :])
+            for block in blocks(batch, at):
+                found = work(block.column(at), *block.columns[len(kept) + (not sent) :])
                 made = pa.StructArray.from_arrays(
                     [pa.array(found[name], type=kind) for name, kind in types], [name for name, _ in types]
                 )
                 yield pa.RecordBatch.from_arrays([*block.columns[: len(kept)], made], [*kept, output])
 
     given = [column(c).alias(f"{source}_{i}") for i, c in enumerate(beside)]
-    return rows.select(*[column(c) for c in kept], column(text).cast("string").alias(source), *given).mapInArrow(run, schema)
+    if not sent:
+        given.insert(0, column(text).cast("string").alias(source))
+    return rows.select(*[column(c) for c in kept], *given).mapInArrow(run, schema)
