@@ -169,7 +169,7 @@ def journey_suppression(spark: SparkSession, folder: str, tenant_ids=None) -> Da
 def soft_deleted_rejoins(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
     """Soft-deleted members who match again and so count as new."""
     r = SegmentRefresh(spark, _tables(spark, folder), tenant_ids)
-    return diffs.soft_deleted_rejoins(r.diff, r.tables["membership_read"])
+    return diffs.soft_deleted_rejoins(r.diff)
 
 
 def top_changed_segments(spark: SparkSession, folder: str, k: int = 10, tenant_ids=None) -> DataFrame:
@@ -458,9 +458,10 @@ def full_sync(spark: SparkSession, folder: str, sender, run_id: str | None = Non
 def tenant_sync(spark: SparkSession, folder: str, nonprofit_id, sender, run_id: str | None = None,
                 run_ts: _dt.datetime | None = None, created_by: str = "audience-refresh",
                 host: str = "segments.example.org", function_name: str = "journey-trigger",
-                output_root: str | None = None) -> DataFrame:
+                output_root: str | None = None, previous_run: str | None = None) -> DataFrame:
     """The whole run for one tenant (even an inactive one); other tenants are left as they were."""
     t = _tables(spark, folder)
+    t = tables_after(t, previous_run) if previous_run else t
     tenant = validate_tenant_id(nonprofit_id)
     s = _settings(run_ts, run_id, created_by=created_by, host=host,
                   journey_function=function_name, output_root=output_root,

@@ -10,8 +10,9 @@ exception raised by the sender counts as a failed attempt.
 Policies follow the job being replaced:
 
 * cache feeds: up to three attempts after back-offs of 0, 30 and 60 seconds,
-  stopping at the first success; a batch that fails every attempt is recorded
-  and the following batches still go;
+  stopping at the first success. Every batch is tried once before the failed
+  ones are tried again, so no task waits; a batch that fails every attempt is
+  recorded;
 * journey feed: one attempt per batch, in (segment, batch) order within a
   tenant; the tenant's first failure stops its remaining journey batches,
   which get no receipt.
@@ -23,8 +24,7 @@ batch has its receipt written by the same task that sent it.
 from __future__ import annotations
 
 import sys
-import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -69,21 +69,14 @@ def _message(row, attempt: int) -> dict:
             "attempt": attempt, "route": row.route, "payload": row.payload}
 
 
-def _cache_sender(sender, backoff: Sequence[float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _cache_sender(sender, attempt: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                ok, error, attempts = False, None, 0
-                for attempt, wait in enumerate(backoff, start=1):
-                    if wait:
-                        time.sleep(wait)
-                    attempts = attempt
-                    ok, error = _attempt(sender, _message(row, attempt))
-                    if ok:
-                        break
+                ok, error = _attempt(sender, _message(row, attempt))
                 out.append((row.run_id, row.feed, row.nonprofit_id, row.segment_id, row.batch_idx,
-                            row.batch_size, ok, attempts, None if ok else error))
+                            row.batch_size, ok, attempt, error))
             yield pd.DataFrame(out, columns=list(RECEIPT_COLUMNS))
     return send
 
@@ -105,12 +98,13 @@ def _journey_sender(sender) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
     return send
 
 
-def deliver_cache(outbox: DataFrame, sender, backoff: Sequence[float] = CACHE_BACKOFF,
+def deliver_cache(outbox: DataFrame, sender, attempt: int = 1,
                   partitions: int | None = None) -> DataFrame:
-    """Receipts of cache batches sent with retries; batches are spread over all tasks."""
+    """Receipts of one attempt at each cache batch; batches are spread over all tasks."""
     n = partitions or int(outbox.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = outbox.repartition(n, "nonprofit_id", "segment_id", "batch_idx")
-    return spread.mapInPandas(_cache_sender(sender, tuple(backoff)), RECEIPT_SCHEMA)
+    spread = (outbox.repartition(n, "nonprofit_id", "segment_id", "batch_idx")
+              .sortWithinPartitions("nonprofit_id", "segment_id", "batch_idx"))
+    return spread.mapInPandas(_cache_sender(sender, attempt), RECEIPT_SCHEMA)
 
 
 def deliver_journeys(outbox: DataFrame, sender, partitions: int | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """The membership diff and everything projected from it.
 
 The central relation is ``diff(nonprofit_id, segment_id, supporter_id, change,
-journey, mode)``: one row per segment member that joined (``added``), stayed
-(``retained``) or left (``removed``). It comes from a single full outer join
-of the current matches with the distinct live prior members on the member
+journey, mode, rejoined)``: one row per segment member that joined (``added``),
+stayed (``retained``) or left (``removed``); ``rejoined`` marks those added whose
+every prior row was soft-deleted. It comes from a single full outer join
+of the current matches with the distinct prior members on the member
 key, so a segment with a third of all rows is spread over every task by the
 hash of the whole key rather than landing in one.
 """
@@ -53,24 +54,26 @@ def membership_diff(matches: DataFrame, membership_read: DataFrame,
              .join(segs.drop("fires"), list(SEG))
              .groupBy(*KEY)
              .agg(F.max("_live").alias("_live"), F.max("_mode").alias("_mode")))
-    live = (prior.where((F.col("_mode") == "refresh") & (F.col("_live") == 1))
-            .select(*KEY, F.lit(True).alias("_prior")))
+    before = (prior.where(F.col("_mode") == "refresh")
+              .select(*KEY, (F.col("_live") == 1).alias("_prior")))
     current = matches.withColumn("_match", F.lit(True))
-    joined = current.join(live, list(KEY), "full_outer")
+    joined = (current.join(before, list(KEY), "full_outer")
+              .where(F.col("_match") | F.col("_prior")))
     change = (F.when(F.col("_match") & F.col("_prior"), "retained")
               .when(F.col("_match"), "added")
               .otherwise("removed"))
-    refreshed = (joined.select(*KEY, change.alias("change"))
+    rejoined = F.coalesce(F.col("_match") & ~F.col("_prior"), F.lit(False))
+    refreshed = (joined.select(*KEY, change.alias("change"), rejoined.alias("rejoined"))
                  .join(segs.where("_mode = 'refresh'").select(*SEG, "fires"), list(SEG))
                  .select(*KEY, "change",
                          ((F.col("change") == "added") & F.col("fires")).alias("journey"),
-                         F.lit("refresh").alias("mode")))
+                         F.lit("refresh").alias("mode"), "rejoined"))
     # Referencing ``_live`` here too keeps both branches on the identical
     # aggregate (column pruning would otherwise narrow this one), so the
     # scan and shuffle of the read copy are shared rather than repeated.
     purged = (prior.where((F.col("_mode") == "purge") & F.col("_live").isNotNull())
               .select(*KEY, F.lit("removed").alias("change"), F.lit(False).alias("journey"),
-                      F.lit("purge").alias("mode")))
+                      F.lit("purge").alias("mode"), F.lit(False).alias("rejoined")))
     return refreshed.unionByName(purged)
 
 
@@ -126,15 +129,9 @@ def journey_suppression(outcomes: DataFrame, diff: DataFrame) -> DataFrame:
     return first.join(counts, list(SEG)).select(*SEG, "status", "added", "suppressed")
 
 
-def soft_deleted_rejoins(diff: DataFrame, membership_read: DataFrame) -> DataFrame:
+def soft_deleted_rejoins(diff: DataFrame) -> DataFrame:
     """Added members whose every prior row in the segment was soft-deleted."""
-    prior = (membership_read.groupBy(*KEY)
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.count(F.when(F.coalesce(F.col("deleted"), F.lit(False)), F.lit(1))).alias("dead")))
-    rejoined = prior.where(F.col("rows") == F.col("dead")).select(*KEY)
-    return (diff.where(F.col("change") == "added")
-            .join(rejoined, list(KEY), "left_semi")
-            .select(*KEY, "journey"))
+    return diff.where("rejoined").select(*KEY, "journey")
 
 
 def top_changed_segments(summary: DataFrame, k: int = 10) -> DataFrame:

@@ -36,10 +36,10 @@ DEFAULT_BATCH = {"insert": CACHE_BATCH, "remove": CACHE_BATCH, "journey": JOURNE
 
 
 def feed_members(diff: DataFrame, feed: str) -> DataFrame:
-    """Distinct ``(nonprofit_id, segment_id, supporter_id)`` of one feed."""
+    """The members of one feed; the diff holds each only once."""
     if feed not in FEED_ROWS:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(FEED_ROWS)}")
-    return diff.where(FEED_ROWS[feed]()).select(*SEG, "supporter_id").distinct()
+    return diff.where(FEED_ROWS[feed]()).select(*SEG, "supporter_id")
 
 
 def id_groups(diff: DataFrame, feed: str) -> DataFrame:
@@ -51,26 +51,26 @@ def id_groups(diff: DataFrame, feed: str) -> DataFrame:
 def positions(members: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``position``: 1-based rank of ``supporter_id`` within its segment.
 
-    The rows are range-partitioned on (segment, id) and checkpointed, so each
-    partition holds a contiguous, stable slice of ids. Per partition and
-    segment we count rows; a running sum over those small counts gives each
-    slice's offset, and the rank inside a slice comes from a window over
-    (partition, segment). No task ever sorts more than one range partition.
+    The rows are range-partitioned on (segment, id), sorted, numbered within
+    their partition and checkpointed, so each partition holds a contiguous,
+    stable slice of ids. A running sum over the rows per partition and segment
+    tells how far each slice's numbers lie from its positions. The rows are
+    shuffled once, and no task ever sorts more than one range partition.
     """
     spark = members.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (members.repartitionByRange(n, *SEG, "supporter_id")
-              .withColumn("_part", F.spark_partition_id())
+              .sortWithinPartitions(*SEG, "supporter_id")
+              .select("*", F.spark_partition_id().alias("_part"),
+                      F.monotonically_increasing_id().alias("_number"))
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_part", *SEG).agg(F.count(F.lit(1)).alias("_rows"))
+    slices = ranged.groupBy("_part", *SEG).agg(F.count(F.lit(1)).alias("_rows"),
+                                               F.min("_number").alias("_first"))
     before = Window.partitionBy(*SEG).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *SEG, F.coalesce(F.sum("_rows").over(before), F.lit(0))
-                            .alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part", *SEG).orderBy("supporter_id"))
-    return (ranged.withColumn("_local", local)
-            .join(offsets, ["_part", *SEG])
-            .select(*[c for c in members.columns],
-                    (F.col("_offset") + F.col("_local")).cast("bigint").alias("position")))
+    earlier = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    shifts = slices.select("_part", *SEG, (earlier + 1 - F.col("_first")).alias("_shift"))
+    return (ranged.join(shifts, ["_part", *SEG])
+            .select(*members.columns, (F.col("_number") + F.col("_shift")).alias("position")))
 
 
 def id_batches(diff: DataFrame, feed: str, batch_size: int | None = None) -> DataFrame:

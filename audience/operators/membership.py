@@ -116,11 +116,6 @@ def copy_drift(write_copy: DataFrame, read_copy: DataFrame) -> DataFrame:
                    | (F.col("write_live") != F.col("read_live")))
 
 
-_PAIRS = ("inline(flatten(transform(segs, (a, i) -> "
-          "transform(slice(segs, i + 2, size(segs) - i - 1), "
-          "b -> named_struct('segment_a', a, 'segment_b', b)))))")
-
-
 def segment_overlap(membership: DataFrame) -> DataFrame:
     """Shared live members of every pair of segments of a tenant, with Jaccard index.
 
@@ -135,7 +130,9 @@ def segment_overlap(membership: DataFrame) -> DataFrame:
                 .agg(F.sort_array(F.collect_list("segment_id")).alias("segs"))
                 .where(F.size("segs") >= 2)
                 .groupBy("nonprofit_id", "segs").agg(F.count(F.lit(1)).alias("supporters")))
-    shared = (patterns.select("nonprofit_id", "supporters", F.expr(_PAIRS))
+    later = F.slice("segs", F.col("_at") + 2, F.size("segs"))
+    shared = (patterns.select("*", F.posexplode("segs").alias("_at", "segment_a"))
+              .select("nonprofit_id", "supporters", "segment_a", F.explode(later).alias("segment_b"))
               .groupBy("nonprofit_id", "segment_a", "segment_b")
               .agg(F.sum("supporters").cast("bigint").alias("shared")))
     sizes = live.groupBy(*SEG).agg(F.count(F.lit(1)).cast("bigint").alias("size"))

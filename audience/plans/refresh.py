@@ -47,6 +47,7 @@ DIFF_SCHEMA = T.StructType([
     T.StructField("change", T.StringType()),
     T.StructField("journey", T.BooleanType()),
     T.StructField("mode", T.StringType()),
+    T.StructField("rejoined", T.BooleanType()),
 ])
 
 

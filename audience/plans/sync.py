@@ -15,6 +15,8 @@ batches that already have a successful receipt are not sent again.
 from __future__ import annotations
 
 import datetime as _dt
+import math
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +35,10 @@ from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh
 from audience.sources.tables import SCHEMAS, Tables
 
 
+# Batches sent between two commits of receipts.
+WAVE_BATCHES = 10_000
+
+
 @dataclass
 class RunSettings:
     """Parameters of one run."""
@@ -160,9 +166,9 @@ class SyncRun:
             ("removals", staged.where(F.col("change") == "removed")
              .select(*SEG, "supporter_id"), ("nonprofit_id",)),
             ("membership", membership.replace_segments(
-                t["membership"], succeeded, fresh), ("nonprofit_id",)),
+                self._own(t["membership"]), succeeded, fresh), ("nonprofit_id",)),
             ("membership_read", membership.replace_segments(
-                t["membership_read"], succeeded, fresh), ("nonprofit_id",)),
+                self._own(t["membership_read"]), succeeded, fresh), ("nonprofit_id",)),
             ("segments", status.status_after(t["segments"], r.outcomes, s.run_ts), ()),
         ])
 
@@ -191,25 +197,40 @@ class SyncRun:
         self._write("tenant_control", status.tenant_control_after(
             t["tenant_control"], finished, s.run_ts))
         summary = self._write("summary", r.summary)
+        store.publish(self.spark.createDataFrame(self._snapshots(), SNAPSHOT_SCHEMA),
+                      self.path("snapshots"))
         store.mark_committed(self.spark, self.folder)
         self.journey_failed = failed
         return summary.select(*r.summary.columns)
 
+    def _own(self, table: DataFrame) -> DataFrame:
+        """The rows that this run rewrites: its tenants', or all in a run of every tenant."""
+        if self.tenant_ids is None:
+            return table
+        return table.where(F.col("nonprofit_id").isin(self.tenant_ids))
+
+    def _snapshots(self) -> list[tuple[int | None, str]]:
+        """Which run holds each tenant's current membership; no tenant stands for all others."""
+        if self.tenant_ids is None:
+            return [(None, self.folder)]
+        return ([s for s in self.tables.snapshots if s[0] not in self.tenant_ids]
+                + [(i, self.folder) for i in self.tenant_ids])
+
     def _deliver(self, feed: str, outbox: DataFrame) -> DataFrame:
-        """Send what has no successful receipt yet; each sending round keeps its receipts."""
+        """Send what has no successful receipt yet."""
         base = self.path(f"receipts_{feed}")
         if not (self.resume and store.is_committed(self.spark, base)):
-            send_round(self.spark, base, outbox, feed, self.settings.sender,
-                       self.settings.cache_backoff)
+            send_pending(self.spark, base, outbox, feed, self.settings.sender,
+                         self.settings.cache_backoff)
             store.mark_committed(self.spark, base)
         self.on_step(f"receipts_{feed}")
-        return receipt_rounds(self.spark, base)
+        return latest_receipts(_receipts(self.spark, base))
 
     def receipts(self) -> DataFrame:
         """One receipt per attempted batch of the run, over all feeds."""
         out = None
         for f in ("insert", "remove", "journey"):
-            r = receipt_rounds(self.spark, self.path(f"receipts_{f}"))
+            r = latest_receipts(_receipts(self.spark, self.path(f"receipts_{f}")))
             out = r if out is None else out.unionByName(r)
         return out
 
@@ -218,13 +239,39 @@ class SyncRun:
 
 
 def tables_after(tables: Tables, run_folder: str) -> Tables:
-    """``tables`` as a finished run left them: the input of the run after it."""
+    """``tables`` as a finished run left them: the input of the run after it.
+
+    ``tables`` are those that the first run started from. Membership of tenants
+    that no run has covered since is still read from there.
+    """
     if not store.is_committed(tables.spark, run_folder):
         raise ValueError(f"the run in {run_folder} has not finished; resume it first")
-    changed = ("membership", "membership_read", "segments", "tenant_control")
-    return tables.with_frames(**{name: store.read_published(
-        tables.spark, store.join_path(run_folder, name), SCHEMAS[name]) for name in changed})
+    def written(folder: str, name: str) -> DataFrame:
+        return store.read_published(tables.spark, store.join_path(folder, name), SCHEMAS[name])
+
+    rows = store.read_published(tables.spark, store.join_path(run_folder, "snapshots"), SNAPSHOT_SCHEMA)
+    snapshots = [tuple(r) for r in rows.collect()]
+    frames = {name: written(run_folder, name) for name in ("segments", "tenant_control")}
+    for name in ("membership", "membership_read"):
+        tenants: dict[str, list[int]] = {}
+        current = tables[name]
+        for tenant, folder in snapshots:
+            if tenant is None:
+                current = written(folder, name)
+            else:
+                tenants.setdefault(folder, []).append(tenant)
+        covered = F.col("nonprofit_id").isin([t for ids in tenants.values() for t in ids])
+        current = current.where(~F.coalesce(covered, F.lit(False)))
+        for folder, ids in tenants.items():
+            current = current.unionByName(written(folder, name).where(F.col("nonprofit_id").isin(ids)))
+        frames[name] = current
+    out = tables.with_frames(**frames)
+    out.snapshots = snapshots
+    return out
+
 
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("nonprofit_id", T.LongType()), T.StructField("folder", T.StringType())])
 
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
@@ -243,42 +290,46 @@ RECEIPT_STRUCT = T.StructType([
     T.StructField("error", T.StringType())])
 
 
-def _rounds(spark: SparkSession, base: str) -> list[str]:
-    """Receipt folders of the committed sending rounds under ``base``."""
-    return [store.join_path(p, "receipts") for p in store.list_folders(spark, base)
-            if store.is_committed(spark, p)]
+def _receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Receipts of every committed wave under ``base``, one per attempt at a batch."""
+    waves = [store.join_path(p, "receipts") for p in store.list_folders(spark, base)
+             if store.is_committed(spark, p)]
+    if not waves:
+        return spark.createDataFrame([], RECEIPT_STRUCT)
+    return spark.read.schema(RECEIPT_STRUCT).parquet(*waves).select(*RECEIPT_COLUMNS)
+
 
+def send_pending(spark: SparkSession, base: str, outbox: DataFrame, feed: str, sender,
+                 backoff=delivery.CACHE_BACKOFF, wave_batches: int = WAVE_BATCHES) -> DataFrame:
+    """Send the outbox batches without a successful receipt; returns those batches.
 
-def receipt_rounds(spark: SparkSession, base: str) -> DataFrame:
-    """Latest receipt per batch over every committed sending round under ``base``."""
-    rounds = _rounds(spark, base)
-    if not rounds:
-        return spark.createDataFrame([], RECEIPT_STRUCT)
-    return latest_receipts(spark.read.schema(RECEIPT_STRUCT).parquet(*rounds)
-                           .select(*RECEIPT_COLUMNS))
-
-
-def send_round(spark: SparkSession, base: str, outbox: DataFrame, feed: str, sender,
-               backoff=delivery.CACHE_BACKOFF) -> DataFrame:
-    """Send the outbox batches without a successful receipt; returns what was sent."""
-    rounds = _rounds(spark, base)
-    pending = outbox
-    if rounds:
-        done = spark.read.schema(RECEIPT_STRUCT).parquet(*rounds).select(*RECEIPT_COLUMNS)
-        pending = delivery.undelivered(outbox, done)
-    folder = store.join_path(base, f"round-{uuid.uuid4().hex}")
-    todo_path = store.join_path(folder, "outbox")
-    pending.write.mode("errorifexists").parquet(todo_path)
+    Batches go in waves of about ``wave_batches``. Each wave commits its
+    receipts before the next one starts, so a job that dies part-way sends at
+    most one wave a second time.
+    """
+    todo_path = store.join_path(base, f"pending-{uuid.uuid4().hex}")
+    delivery.undelivered(outbox, _receipts(spark, base)).write.mode("errorifexists").parquet(todo_path)
     todo = spark.read.schema(OUTBOX_SCHEMA).parquet(todo_path)
-    sent = (delivery.deliver_journeys(todo, sender) if feed == "journey"
-            else delivery.deliver_cache(todo, sender, backoff))
-    sent.write.mode("errorifexists").parquet(store.join_path(folder, "receipts"))
-    store.mark_committed(spark, folder)
+    journeys = feed == "journey"
+    # A tenant's journeys stay in one wave, as its first failure stops the rest.
+    keys = ("nonprofit_id",) if journeys else ("nonprofit_id", "segment_id", "batch_idx")
+    for attempt, wait in enumerate((0,) if journeys else backoff, start=1):
+        left = todo if attempt == 1 else delivery.undelivered(todo, _receipts(spark, base))
+        waves = math.ceil(left.count() / wave_batches)
+        if waves:
+            time.sleep(wait)
+        for n in range(waves):
+            wave = left.where(F.pmod(F.xxhash64(*keys), F.lit(waves)) == n)
+            sent = (delivery.deliver_journeys(wave, sender) if journeys
+                    else delivery.deliver_cache(wave, sender, attempt))
+            folder = store.join_path(base, f"wave-{uuid.uuid4().hex}")
+            sent.write.mode("errorifexists").parquet(store.join_path(folder, "receipts"))
+            store.mark_committed(spark, folder)
     return todo
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
-    """One receipt per batch: a successful one if any, else the last attempt round's."""
+    """One receipt per batch: a successful one if any, else the last attempt's."""
     from pyspark.sql import Window
 
     w = Window.partitionBy(*BATCH_KEY).orderBy(F.col("ok").desc(), F.col("attempts").desc())
@@ -289,15 +340,14 @@ def replay_undelivered(spark: SparkSession, run_folder: str, sender,
                        backoff=delivery.CACHE_BACKOFF) -> DataFrame:
     """Re-send the batches of a past run that never got a successful receipt.
 
-    Returns the replayed outbox rows, unchanged. Their receipts are appended
-    as a new sending round, so replaying again lists only what is still
-    undelivered.
+    Returns the replayed outbox rows, unchanged. Their receipts are kept with
+    the run's, so replaying again lists only what is still undelivered.
     """
     out = None
     for feed in ("insert", "remove", "journey"):
         outbox = store.read_published(spark, store.join_path(run_folder, f"outbox_{feed}"),
                                       OUTBOX_SCHEMA)
-        todo = send_round(spark, store.join_path(run_folder, f"receipts_{feed}"), outbox, feed,
-                          sender, backoff)
+        todo = send_pending(spark, store.join_path(run_folder, f"receipts_{feed}"), outbox, feed,
+                            sender, backoff)
         out = todo if out is None else out.unionByName(todo)
     return out

@@ -6,6 +6,10 @@ import io
 import pytest
 
 from audience import jobs
+from audience.operators.filters import Definition, analyse_all
+from audience.sources.tables import SCHEMAS
+
+from builders import make_tables, supporter_row
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -34,3 +38,15 @@ def test_membership_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.supporter_segment_counts(spark, f"{data_dir}/odd"))
     schema = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schema and all("created_by" not in s and "created_at" not in s for s in schema)
+
+
+def test_filters_read_only_their_tenants_partition(spark, tmp_path):
+    path = str(tmp_path / "supporters")
+    rows = spark.createDataFrame([supporter_row(i, i % 3) for i in range(9)], SCHEMAS["supporters"])
+    rows.write.partitionBy("nonprofit_id").parquet(path)
+    tables = make_tables(spark, [], [], []).with_frames(
+        supporters=spark.read.schema(SCHEMAS["supporters"]).parquet(path))
+    sql = "SELECT supporter_id FROM supporters WHERE nonprofit_id = :nonprofit_id"
+    (found,), _ = analyse_all(spark, tables, [Definition(2, 1, sql)])
+    pruned = [line for line in plan_text(found.frame).splitlines() if line.startswith("PartitionFilters")]
+    assert len(pruned) == 1 and "= 2)" in pruned[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from audience.operators.delivery import dry_run_sender
 from audience.plans.refresh import SegmentRefresh
-from audience.plans.sync import RunSettings, SyncRun
+from audience.plans.sync import RunSettings, SyncRun, tables_after
 from audience.sources.tables import SCHEMAS
 
 from builders import ids_sql, make_tables, member_row, segment_row, supporter_row
@@ -85,12 +85,14 @@ def test_tenant_run_leaves_other_tenants_untouched(spark):
         run = SyncRun(spark, tables, settings, tenant_ids=[tenant])
         summary = run.run().collect()
         assert {r["nonprofit_id"] for r in summary} == ({tenant} if due else set())
-        for step, table in (("membership_read", "membership_read"), ("segments", "segments"),
-                            ("tenant_control", "tenant_control")):
-            out = run.read(step, SCHEMAS[step])
+        current = tables_after(tables, run.folder)
+        for table in ("membership", "membership_read", "segments", "tenant_control"):
+            out = current[table]
             before = tables[table].where(F.col("nonprofit_id") != tenant)
             after = out.where(F.col("nonprofit_id") != tenant)
             assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+        written = run.read("membership_read", SCHEMAS["membership"])
+        assert written.where(F.col("nonprofit_id") != tenant).isEmpty()
         closed = run.read("tenant_control", SCHEMAS["tenant_control"]).where(
             F.col("nonprofit_id") == tenant).collect()
         assert closed and all(r["status"] == "stopped" for r in closed)
@@ -101,3 +103,20 @@ def test_tenant_run_leaves_other_tenants_untouched(spark):
             assert sorted(r["supporter_id"] for r in mine) == [1, 2]
             assert all(r["created_by"] == "audience-refresh" and r["deleted"] is False
                        for r in mine)
+
+
+def test_runs_of_single_tenants_follow_each_other(spark):
+    segments = [segment_row(1, 7, ids_sql(1, 2)), segment_row(2, 7, ids_sql(3))]
+    members = [member_row(1, 7, 9), member_row(2, 7, 4), member_row(3, 7, 5), (None, 7, 6, None, None, None)]
+    first = make_tables(spark, segments, members, [supporter_row(i, 1) for i in range(1, 9)])
+    root, current, members = tempfile.mkdtemp(prefix="audience-runs-"), first, []
+    for number, tenants in enumerate(([1], [2], None)):
+        settings = RunSettings(run_ts=dt.datetime(2026, 12, 1), run_id=str(number), sender=dry_run_sender,
+                               output_root=root)
+        run = SyncRun(spark, current, settings, tenant_ids=tenants)
+        run.run()
+        current = tables_after(first, run.folder)
+        rows = current["membership_read"].collect()
+        members.append(sorted((r.nonprofit_id or 0, r.supporter_id) for r in rows))
+    assert members[0] == [(0, 6), (1, 1), (1, 2), (2, 4), (3, 5)]
+    assert members[1:] == [[(0, 6), (1, 1), (1, 2), (2, 3), (3, 5)]] * 2
