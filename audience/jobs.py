@@ -16,11 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.functions.columns import SEG, parse_id_list
+from audience.functions.columns import SEG, parse_id_list, ts_literal
 from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
+from audience.operators.delivery import CACHE_BACKOFF
 from audience.plans import chained, store
 from audience.plans.refresh import SegmentRefresh
-from audience.plans.sync import RunSettings, SyncRun, tables_after
+from audience.plans.sync import OUTBOX_SCHEMA, RunSettings, SyncRun, send_pending, tables_after
 from audience.sources import intake
 from audience.sources.tables import SCHEMAS, Tables
 
@@ -75,6 +76,11 @@ def stranded_segments(spark: SparkSession, folder: str, as_of: _dt.datetime | No
     return catalog.stranded_segments(_tables(spark, folder)["segments"], run_clock(as_of), age_hours)
 
 
+def stranded_segments_at(spark: SparkSession, folder: str, age_hours: int = 24) -> DataFrame:
+    """Segments stuck in processing as of the catalog's latest status change."""
+    return catalog.stranded_in_catalog(_tables(spark, folder)["segments"], age_hours)
+
+
 def dependent_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segments whose filter reads membership, and the segments they read."""
     return catalog.dependent_segments(_tables(spark, folder)["segments"])
@@ -120,6 +126,27 @@ def unscoped_filters(spark: SparkSession, folder: str, tenant_ids=None) -> DataF
     return filters.unscoped_filters(r.evaluation.matches(), r.tables["supporters"])
 
 
+# Filters that suit every tenant; each takes the tenant as its parameter.
+SHARED_DEFINITIONS = {
+    "everyone": "SELECT supporter_id FROM supporters WHERE nonprofit_id = :nonprofit_id AND deleted IS NOT TRUE",
+    "givers": "SELECT supporter_id FROM gifts WHERE nonprofit_id = :nonprofit_id AND supporter_id IS NOT NULL",
+    "engaged": "SELECT supporter_id FROM activities WHERE nonprofit_id = :nonprofit_id AND supporter_id IS NOT NULL",
+}
+
+
+def shared_definitions(spark: SparkSession, folder: str, definitions: dict[str, str] | None = None,
+                       tenant_ids=None) -> DataFrame:
+    """Members of the same named filters for every tenant."""
+    t = _tables(spark, folder)
+    named = list((SHARED_DEFINITIONS if definitions is None else definitions).items())
+    tenants = [r["nonprofit_id"] for r in _run_tenants(spark, t, tenant_ids).collect()]
+    found = filters.evaluate(spark, t, [filters.Definition(tenant, i, sql) for tenant in tenants
+                                        for i, (_, sql) in enumerate(named)]).matches()
+    names = spark.createDataFrame([(i, name) for i, (name, _) in enumerate(named)],
+                                  "segment_id bigint, definition string")
+    return found.join(names, "segment_id").select("definition", "nonprofit_id", "supporter_id")
+
+
 # -- diff -----------------------------------------------------------------------
 
 def live_prior_membership(spark: SparkSession, folder: str, tenant_ids=None) -> DataFrame:
@@ -469,6 +496,49 @@ def tenant_sync(spark: SparkSession, folder: str, nonprofit_id, sender, run_id:
     return SyncRun(spark, t, s, tenant_ids=[tenant]).run()
 
 
+def successive_runs(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
+    """Whole runs at ascending ``run_times``, each starting from what the one before left.
+
+    A run sees the supporters, gifts and activities that arrived before its
+    time; the last one sees all. ``settings`` are those of ``RunSettings``.
+    """
+    given = _tables(spark, folder)
+    arrival = {"supporters": "created_at", "gifts": "loaded_at", "activities": "received_at"}
+    current, out = given, None
+    for number, at in enumerate(run_times, start=1):
+        s = _settings(at, sender=sender, **settings)
+        seen = {} if number == len(run_times) else {
+            name: given[name].where(F.col(column) < ts_literal(s.run_ts)) for name, column in arrival.items()}
+        run = SyncRun(spark, current.with_frames(**seen), s)
+        summary = run.run().join(run.refresh.due.select(*SEG, "status"), list(SEG))
+        rows = summary.select(F.lit(number).cast("bigint").alias("run"), *SEG, "status", "mode", "outcome",
+                              "added", "retained", "removed", "journeys")
+        out = rows if out is None else out.unionByName(rows)
+        current = tables_after(given, run.folder)
+    return out
+
+
+def cache_reload(spark: SparkSession, folder: str, sender, run_id: str | None = None,
+                 host: str = "segments.example.org", batch_size: int = feeds.CACHE_BATCH,
+                 backoff=CACHE_BACKOFF, output_root: str | None = None) -> DataFrame:
+    """Sends every live member of the active tenants' segments, to refill a lost cache.
+
+    Returns the messages, delivered or not; running again with the same
+    ``run_id`` sends what has no successful receipt yet.
+    """
+    t = _tables(spark, folder)
+    s = _settings(run_id=run_id, output_root=output_root)
+    base = store.join_path(s.output_root or store.runs_root(spark), s.run_id)
+    box = store.join_path(base, "outbox_reload")
+    if not store.published(spark, box):
+        members = reports.live_members(t["membership_read"]).join(
+            catalog.active_tenants(t["tenants"]), "nonprofit_id", "left_semi")
+        store.publish(feeds.cache_outbox(feeds.cut(members, batch_size), s.run_id, host, feeds.INSERT_FEED), box)
+    messages = store.read_published(spark, box, OUTBOX_SCHEMA)
+    send_pending(spark, store.join_path(base, "receipts_reload"), messages, "insert", sender, backoff)
+    return messages
+
+
 def validate_tenant_id(value) -> int:
     """A tenant id must be a whole number (given as int or digit text)."""
     if isinstance(value, bool):

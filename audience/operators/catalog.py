@@ -112,6 +112,22 @@ def stranded_segments(segments: DataFrame, as_of: _dt.datetime, age_hours: int =
             .select("nonprofit_id", "segment_id", "status_at", age.cast("bigint").alias("age_hours")))
 
 
+def stranded_in_catalog(segments: DataFrame, age_hours: int = 24) -> DataFrame:
+    """Segments in ``processing`` for over ``age_hours`` before the catalog's latest status change.
+
+    Repeated catalog rows are judged one by one, and the latest stranded one counts.
+    """
+    latest = segments.agg(F.max("status_at")).scalar()
+    age = F.unix_micros(latest) - F.unix_micros("status_at")
+    hour = 3_600_000_000
+    return (segments.where((F.col("status") == "processing") & ~is_true("deleted"))
+            .select(*SEG, "status_at", age.alias("_age"))
+            .where(F.col("status_at").isNull() | (F.col("_age") > age_hours * hour))
+            .groupBy(*SEG)
+            .agg(F.max("status_at").alias("status_at"),
+                 F.floor(F.min("_age") / hour).cast("bigint").alias("age_hours")))
+
+
 _MEMBERSHIP_REF = r"(?i)\bmembership(_read)?\b"
 # The comparisons that name segments: one id on either side, or a list of them.
 _SEGMENT_REFS = (r"(?i)segment_id\s*=\s*'?([0-9]+)", r"(?i)([0-9]+)'?\s*=\s*(?:\w+\.)?segment_id\b",
@@ -169,6 +185,15 @@ flags AS (
   WHERE nonprofit_id IN (SELECT nonprofit_id FROM run_tenants))
 """
 
+STRANDED_IN_CATALOG_SQL = """
+SELECT nonprofit_id, segment_id, CAST(max(status_at) AS TIMESTAMP) AS status_at,
+       CAST(floor(min(epoch_us(latest) - epoch_us(status_at)) / 3600000000) AS BIGINT) AS age_hours
+FROM segments, (SELECT max(status_at) AS latest FROM segments)
+WHERE status = 'processing' AND COALESCE(deleted, false) = false
+  AND (status_at IS NULL OR epoch_us(latest) - epoch_us(status_at) > 86400000000)
+GROUP BY 1, 2
+"""
+
 ACTIVE_TENANTS_SQL = "SELECT DISTINCT nonprofit_id FROM tenants WHERE is_active"
 
 DUE_SEGMENTS_SQL = _CATALOG_SQL + """

@@ -78,12 +78,16 @@ def id_batches(diff: DataFrame, feed: str, batch_size: int | None = None) -> Dat
     n = int(batch_size or DEFAULT_BATCH[feed])
     if n <= 0:
         raise ValueError("batch size must be positive")
-    ranked = positions(feed_members(diff, feed))
+    return cut(feed_members(diff, feed), n).select(F.lit(feed).alias("feed"), "*")
+
+
+def cut(members: DataFrame, n: int) -> DataFrame:
+    """Each segment's members in numbered slices of at most ``n`` ascending ids."""
+    ranked = positions(members)
     return (ranked.withColumn("batch_idx", F.floor((F.col("position") - 1) / n).cast("bigint") + 1)
             .groupBy(*SEG, "batch_idx")
             .agg(F.count(F.lit(1)).cast("bigint").alias("batch_size"),
-                 F.sort_array(F.collect_list("supporter_id")).alias("supporter_ids"))
-            .select(F.lit(feed).alias("feed"), *SEG, "batch_idx", "batch_size", "supporter_ids"))
+                 F.sort_array(F.collect_list("supporter_id")).alias("supporter_ids")))
 
 
 def route(host: str, feed_name: str) -> F.Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audience import jobs
+from audience.operators.delivery import dry_run_sender
 
 from builders import ids_sql, make_tables, member_row, segment_row, supporter_row
 
@@ -84,3 +85,28 @@ def test_claimed_segments(spark, folder):
 def test_dependencies(spark, folder):
     rows = jobs.dependent_segments(spark, folder).collect()
     assert [(r.segment_id, r.depends_on_segment_id) for r in rows] == [(19, 10)]
+
+
+def test_shared_definitions(spark, folder):
+    named = {"all": "SELECT supporter_id FROM supporters WHERE nonprofit_id = :nonprofit_id",
+             "first": "SELECT 1 AS supporter_id", "wrong": "SELECT 'x' AS supporter_id"}
+    rows = jobs.shared_definitions(spark, folder, named).collect()
+    assert sorted(map(tuple, rows)) == [*[("all", 1, i) for i in range(1, 6)], ("all", 2, 8),
+                                        ("first", 1, 1), ("first", 2, 1)]
+
+
+def test_cache_reload_sends_every_live_member(spark, folder, tmp_path):
+    rows = jobs.cache_reload(spark, folder, dry_run_sender, batch_size=1, output_root=str(tmp_path)).collect()
+    assert sorted((r.segment_id, r.batch_idx, r.payload) for r in rows) == [
+        (10, 1, '{"segmentId":"10","supporterIds":["1"]}'), (10, 2, '{"segmentId":"10","supporterIds":["4"]}'),
+        (12, 1, '{"segmentId":"12","supporterIds":["5"]}')]
+
+
+def test_runs_follow_each_other_as_data_arrives(spark, folder, tmp_path):
+    # All supporters were created on 1 January 2026.
+    times = [dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)]
+    rows = jobs.successive_runs(spark, folder, dry_run_sender, times, output_root=str(tmp_path)).collect()
+    got = {(r.run, r.segment_id): (r.status, r.outcome, r.added, r.retained, r.removed) for r in rows}
+    assert got[1, 10] == ("updated", "ok", 0, 0, 2) and got[2, 10] == ("updated", "ok", 3, 0, 0)
+    assert got[1, 11] == ("pending", "ok", 2, 0, 0) and got[2, 11] == ("updated", "ok", 0, 2, 0)
+    assert got[2, 15][:2] == ("error", "failed")
