@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience.llm.frequent import looked_up
 from audience.llm.scratch import saved
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("low"))
+def _with_lowest(edges: DataFrame, total: int) -> DataFrame:
+    """The edges with the smallest neighbour ``low`` of their node ``a``."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("times"))
+    return looked_up(edges, lowest, "a", "times", total)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect the larger neighbours of each node to its smallest one."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = _lowest(both).select("a", F.least("a", "low").alias("low"))
-    return both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return _with_lowest(both, 2 * total).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    low = _lowest(edges)
-    moved = edges.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(low.select("a", F.col("low").alias("b"))).distinct()
+    edges = _with_lowest(edges, total)
+    moved = edges.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.union(edges.select("a", F.col("low").alias("b"))).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -39,4 +41,4 @@ def components(edges: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges
-        edges, before = saved(_small_star(_large_star(edges)), "edges"), state
+        edges, before = saved(_small_star(_large_star(edges, state[0]), state[0]), "edges"), state

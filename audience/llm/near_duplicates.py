@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from audience.llm.batches import column, free_name, map_texts, utf8
 from audience.llm.components import components
+from audience.llm.frequent import looked_up
 from audience.llm.scratch import saved
 from audience.llm.words import hashes, spans, windows
 
@@ -158,7 +159,7 @@ def candidate_edges(signed: DataFrame, similarity: float, recall: float) -> Data
     prefix = [F.concat(F.lit(bytes([t])), F.substring("signature", t * LEVELS + 1, shallow)) for t in range(TREES)]
     trees = signed.select("node", F.explode(F.array(*[F.conv(F.hex(p), 16, 10).cast("decimal(20,0)").cast("long") for p in prefix])).alias("prefix"))
     shared = trees.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
-    members = trees.join(shared, "prefix").join(signed.select("node", "signature"), "node")
+    members = looked_up(trees, shared, "prefix", "n", TREES * signed.count()).join(signed.select("node", "signature"), "node")
     members = _blocked(members, "prefix", F.ceil(F.col("n") / BLOCK_TEXTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,26 +255,30 @@ def near_duplicates(
     texts = saved(texts, "signatures")
     groups = components(candidate_edges(texts.where("signature IS NOT NULL"), similarity, recall))
     members = groups.select(F.col("a").alias("node"), F.col("b").alias("part"))
-    members = members.union(groups.select("b", "b").distinct()).join(texts.select("node", "copies"), "node")
+    members = members.union(groups.select("b", "b").distinct()).join(texts.select("node", "copies", "least_key"), "node")
     members = saved(members, "candidates")
 
     few = members.count() <= BROADCAST_TEXTS
-    chosen = rows.join(F.broadcast(members) if few else members, "node")
+    members = members.withColumnRenamed("node", "member")
+    # One copy of each text is enough.
+    one = (F.col("node") == F.col("member")) & F.col("key").eqNullSafe(F.col("least_key"))
+    chosen = rows.join(F.broadcast(members) if few else members, one)
     sets = map_texts(chosen, "text", "found", StructType([StructField("shingles", ArrayType(LongType()))]), _sets, ["node", "part", "copies"])
     sets = saved(sets.select("node", "part", "copies", "found.shingles").dropDuplicates(["node"]), "shingles")
     sizes = sets.groupBy("part").agg(F.sum(F.size("shingles")).alias("total"), F.count("*").alias("n"))
     blocks = F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES), F.ceil(F.col("n") / (BLOCK_TEXTS // 4)))
-    found = saved(verified(_blocked(sets.join(sizes, "part"), "part", blocks), similarity), "links")
+    found = saved(verified(_blocked(looked_up(sets, sizes, "part", "n", sets.count()), "part", blocks), similarity), "links")
 
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnsRenamed({"a": "node", "b": "root"})
     links = found.groupBy("node").agg(F.sum("links").alias("others"))
     texts = texts.drop("signature").join(roots, "node", "left").join(links, "node", "left")
     texts = saved(texts.withColumn("root", F.coalesce("root", "node")), "classes")
-    names = texts.groupBy("root").agg(F.min("least_key").alias("class_id"))
-    named = texts.join(names, "root").select(
-        "node", "root", "class_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")
+    names = texts.groupBy("root").agg(F.min("least_key").alias("class_id"), F.count("*").alias("texts"))
+    named = looked_up(texts, names, "root", "texts", texts.count()).select(
+        "node", "root", "class_id", "copies", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")
     )
-    rows = rows.select("key", "node").join(named, "node")
+    named = saved(named, "named-classes")
+    rows = looked_up(rows.select("key", "node"), named, "node", "copies", rows.count())
     return rows.select(F.col("key").alias(key), "class_id", "links", F.col("node").alias("text_code"), F.col("root").alias("class_code"))
 
 
@@ -286,8 +291,8 @@ def one_of_each(rows: DataFrame, text: str = "text", key: str = "doc_id", simila
     found = near_duplicates(rows, text, key, similarity).select(column(key).alias("lost_key"), "text_code", "class_code")
     found = saved(found, "duplicate-classes")
     this = F.struct("lost_key", "text_code")
-    best = found.groupBy("class_code").agg(F.min(this).alias("best"))
-    judged = found.join(best, "class_code").withColumn("stays", this.eqNullSafe(F.col("best")))
+    best = found.groupBy("class_code").agg(F.min(this).alias("best"), F.count("*").alias("members"))
+    judged = looked_up(found, best, "class_code", "members", found.count()).withColumn("stays", this.eqNullSafe(F.col("best")))
     lost = saved(judged.where("NOT stays").select("lost_key", "text_code").distinct(), "duplicates")
     repeated = judged.where("stays").groupBy("class_code").count().where("count > 1")
     if lost.count() <= BROADCAST_TEXTS:

@@ -7,6 +7,7 @@ and one whose anchor is unique has no repeated window. Only sections that share
 an anchor but differ are left, which are those at the edges of repetitions.
 They meet at their anchor's task, where a difference-cover suffix array sorts
 all their suffixes and comparing neighbours finds the windows they share.
+Anchors with too many sections for one task are split by the windows' hashes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from audience.llm.batches import column, free_name, map_texts, utf8
+from audience.llm.frequent import looked_up
 from audience.llm.near_duplicates import sorted_groups
 from audience.llm.scratch import saved
 from audience.llm.suffixes import suffix_array
@@ -30,6 +32,8 @@ PASSAGE_BYTES = 200
 ANCHOR = 40
 #: Bytes of sections that are sorted together.
 SORT_BYTES = 2_000_000
+#: Bytes of one anchor's sections beyond which they are not sorted in one task.
+ANCHOR_BYTES = 4_000_000
 #: Ranges that are broadcast to the texts (about 50 MB); more are joined by a shuffle.
 BROADCAST_RANGES = 3_000_000
 
@@ -144,22 +148,51 @@ def _sized(small: DataFrame, entries: str) -> DataFrame:
     return F.broadcast(small) if few else small
 
 
+def _compare_hashes(contents: DataFrame, window: int) -> DataFrame:
+    """The same ranges for any number of sections of an anchor: equal windows meet by their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple[np.ndarray, ...]] = []
+            for name, content in zip(batch.column("section").to_pylist(), batch.column("content").to_pylist(), strict=True):
+                at = np.arange(len(content) - window + 1)
+                out.append((np.full(len(at), name), at, hashes(np.frombuffer(content, np.uint8), at, at + window).view(np.int64)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["section", "place", "code"])
+
+    places = saved(contents.select("section", "content").mapInArrow(run, "section long, place long, code long"), "windows")
+    often = places.groupBy("code").agg(F.count("*").alias("times")).where("times > 1")
+    places = looked_up(places, often, "code", "times", places.count())
+    # Neighbouring places of a section, which has few, differ from their rank by the same number.
+    rank = F.row_number().over(Window.partitionBy("section").orderBy("place"))
+    runs = places.select("section", "place", (F.col("place") - rank).alias("run")).groupBy("section", "run")
+    return runs.agg(F.min("place").alias("first"), (F.max("place") + 1).alias("last")).drop("run")
+
+
 def repeated_ranges(rows: DataFrame, window: int = PASSAGE_BYTES) -> DataFrame:
     """For the ``code`` of each text of ``rows (code, text)`` the ``ranges`` of bytes that occur elsewhere too."""
     found = saved(_find_sections(rows, window), "sections")
+    total = found.count()
     one = F.min(F.struct("code", "start", "windows")).alias("at")
     different = found.groupBy("anchor", "section").agg(F.count("*").alias("times"), one)
-    shared = saved(different.withColumn("variants", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1 OR variants > 1"), "shared-sections")
+    anchors = different.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum(F.col("at.windows") + window - 1).alias("size"))
+    shared = saved(looked_up(different, anchors, "anchor", "variants", total).where("times > 1 OR variants > 1"), "shared-sections")
 
-    wanted = shared.where("variants > 1").select("at.*", "anchor", "section")
-    wanted = wanted.groupBy("code").agg(F.collect_list(F.struct("start", "windows", "anchor", "section")).alias("wanted"))
+    large = F.col("size") > ANCHOR_BYTES
+    wanted = shared.where("variants > 1").select("at.*", "anchor", "section", large.alias("large"))
+    wanted = wanted.groupBy("code").agg(F.collect_list(F.struct("start", "windows", "anchor", "section", "large")).alias("wanted"))
     texts = rows.join(_sized(saved(wanted, "wanted-sections"), "wanted"), "code")
     pieces = texts.select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w")).select(
-        "w.anchor", "w.section", F.expr(f"substring(bytes, int(w.start) + 1, int(w.windows) + {window - 1})").alias("content")
+        "w.anchor", "w.section", "w.large", F.expr(f"substring(bytes, int(w.start) + 1, int(w.windows) + {window - 1})").alias("content")
     )
-    edges = _compare(pieces.dropDuplicates(["anchor", "section"]), window)
-    whole = shared.where("times > 1").select("section", F.lit(0).cast("long").alias("first"), F.col("at.windows").alias("last"))
-    ranges = found.join(whole.union(edges), "section").select(
+    edges = _compare(pieces.where("NOT large").dropDuplicates(["anchor", "section"]), window)
+    if not shared.where(large).isEmpty():
+        edges = edges.union(_compare_hashes(pieces.where("large").dropDuplicates(["anchor", "section"]), window))
+
+    whole = shared.where("times > 1").select("section", F.lit(0).cast("long").alias("first"), F.col("at.windows").alias("last"), "times")
+    parts = whole.union(edges.withColumn("times", F.lit(1).cast("long"))).groupBy("section")
+    parts = parts.agg(F.collect_list(F.struct("first", "last")).alias("parts"), F.max("times").alias("times"))
+    ranges = looked_up(found, saved(parts, "repeated-sections"), "section", "times", total).select("code", "start", F.inline("parts")).select(
         "code", F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + window - 1).alias("end")).alias("range")
     )
     return ranges.groupBy("code").agg(F.collect_set("range").alias("ranges"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from audience.llm import language_model, near_duplicates, repeated_passages
 from audience.llm.components import components
+from audience.llm.frequent import looked_up
 from audience.llm.suffixes import suffix_array
 
 
@@ -31,6 +32,13 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_looked_up_is_a_join_whatever_the_frequency(spark):
+    rows = spark.createDataFrame([(i % 7 if i < 50 else 100 + i,) for i in range(3000)] + [(None,)], "k long")
+    table = rows.where("k != 3").groupBy("k").agg(F.count("*").alias("n"))
+    got = looked_up(rows, table, "k", "n", 3001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.join(table, "k").collect()))
+
+
 @pytest.fixture(scope="module")
 def copies():
     rng = np.random.default_rng(3)
@@ -82,7 +90,9 @@ def test_suffix_array_is_sorted():
         assert suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
 
 
-def test_repeated_passages_match_a_count_of_all_windows(spark):
+@pytest.mark.parametrize("anchor_bytes", [4_000_000, 0])
+def test_repeated_passages_match_a_count_of_all_windows(spark, anchor_bytes, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", anchor_bytes)
     rng = np.random.default_rng(4)
     shared = " ".join(prose(rng, 80))
     texts = [" ".join(prose(rng, 30)) + shared[a : a + n] + " ".join(prose(rng, 30)) for a, n in ((0, 300), (40, 260), (90, 210), (5, 199), (0, 400))]
