@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience.llm.frequent import looked_up
@@ -12,20 +12,22 @@ from audience.llm.scratch import saved
 def _with_lowest(edges: DataFrame, total: int) -> DataFrame:
     """The edges with the smallest neighbour ``low`` of their node ``a``."""
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("times"))
-    return looked_up(edges, lowest, "a", "times", total)
+    return looked_up(edges, saved(lowest, "lowest"), "a", "times", total)
+
+
+def _two_edges(a: str, b: str, c: str, d: str) -> Column:
+    return F.inline(F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b")), F.struct(F.col(c).alias("a"), F.col(d).alias("b"))))
 
 
 def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect the larger neighbours of each node to its smallest one."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(_two_edges("a", "b", "b", "a"))
     return _with_lowest(both, 2 * total).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
 
 
 def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    edges = _with_lowest(edges, total)
-    moved = edges.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(edges.select("a", F.col("low").alias("b"))).distinct()
+    return _with_lowest(edges, total).select(_two_edges("a", "low", "b", "low")).where("a != b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -41,4 +43,4 @@ def components(edges: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges
-        edges, before = saved(_small_star(_large_star(edges, state[0]), state[0]), "edges"), state
+        edges, before = saved(_small_star(saved(_large_star(edges, state[0]), "large-star"), state[0]), "edges"), state
