@@ -3,9 +3,9 @@
 Three patterns are secrets by themselves: assignments to a telling name,
 access key ids and long hexadecimal strings. Credentials often come in parts,
 though: an identifier, a secret without a telling name, and the endpoint that
-both open. Those weaker parts are reported only where complementary parts lie
-close together in one scope. The scopes of a text are its paragraphs, divided
-by empty lines; an interval join over the sorted spans links the parts.
+both open. Those weaker parts are reported only where one scope holds a secret
+and something that it goes with. The scopes of a text are its paragraphs,
+divided by empty lines; one sweep over the sorted spans links the parts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +26,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENDPOINT = re.compile(r"\b(?:https?|s3|ftp|sftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>|]+")
+#: URLs of common services, and those of any scheme that hold a login.
+ENDPOINT = re.compile(
+    r"(?:\b(?:https?|s3|ftp|sftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)"
+    r"|(?<![A-Za-z0-9+.-])(?:jdbc:)?[A-Za-z][A-Za-z0-9+.-]*(?=://[^\s\"'<>|/?#]*@))"
+    r"://[^\s\"'<>|]+"
+)
+#: The user and the password in a URL.
+LOGIN = re.compile(r"://([^/?#:@]*)(?::([^/?#]*))?@")
 IDENTIFIER = re.compile(
     r"\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)[\"']?\x20*[:=]\x20*[\"']?[\w.@+-]{3,}",
     re.IGNORECASE | re.ASCII,
@@ -39,7 +47,6 @@ BASE_KINDS = KINDS[:3]
 #: The part that each kind can play in a credential.
 ROLE = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identifier", "identifier": "identifier", "endpoint": "endpoint"}
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-REACH = 200
 
 Span = tuple[int, int, str]
 
@@ -61,61 +68,64 @@ def base_spans(text: str) -> list[Span]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def mixed(part: str) -> bool:
+    """Whether small and capital letters and digits all occur, as in generated secrets."""
+    return all(re.search(some, part) for some in ("[a-z]", "[A-Z]", "[0-9]"))
+
+
+def login_spans(text: str, url: Span) -> list[Span]:
+    """The users and passwords in a URL; a generated key in place of a user is a secret."""
+    found: list[Span] = []
+    for m in LOGIN.finditer(text, url[0], url[1]):
+        if m[1]:
+            key = not m[2] and OPAQUE.fullmatch(m[1]) and mixed(m[1])
+            found.append((*m.span(1), "opaque" if key else "identifier"))
+        if m[2]:
+            found.append((*m.span(2), "opaque"))
+    return found
+
+
+def apart(spans: Sequence[Span], taken: Sequence[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``taken``."""
+    taken = sorted(taken)
+    starts = [s[0] for s in taken]
+    reached = [0, *accumulate((s[1] for s in taken), max)]
+    return [s for s in spans if reached[bisect_left(starts, s[1])] <= s[0]]
+
+
 def weak_spans(text: str, base: Sequence[Span]) -> list[Span]:
-    """Spans that may be part of a credential and overlap no base span."""
-    found = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []
-    found += [(*m.span(), "identifier") for m in IDENTIFIER.finditer(text)] if ":" in text or "=" in text else []
-    if not found and not base:
-        return []
-    found += [
-        (*m.span(), "opaque")
-        for m in OPAQUE.finditer(text)
-        if re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0])
-    ]
-    free: list[Span] = []
-    taken = sorted(base)
-    reach = 0
-    i = 0
-    for span in sorted(found, key=lambda s: (s[0], -s[1])):
-        while i < len(taken) and taken[i][0] < span[1]:
-            reach = max(reach, taken[i][1])
-            i += 1
-        if span[0] >= reach:
-            free.append(span)
-            reach = span[1]
-    return free
-
-
-def linked(text: str, spans: Sequence[Span], reach: int = REACH) -> list[list[Span]]:
-    """Credentials: each secret with the nearest identifier and endpoint around it.
-
-    Parts belong together if they lie in one scope with ``reach`` characters
-    at most between them; a credential has two parts at least. Of equally
-    near parts the earlier one counts.
+    """Spans that may be part of a credential.
+
+    Logins in URLs are parts of their own; the rest of a URL is an address and
+    holds no secrets but those with a telling name or form.
     """
-    ends = [m.start() for m in SCOPE_END.finditer(text)]
-    by_role: dict[str, list[Span]] = {"secret": [], "identifier": [], "endpoint": []}
-    for span in sorted(spans):
-        by_role[ROLE[span[2]]].append(span)
-    starts = {role: [s[0] for s in parts] for role, parts in by_role.items()}
+    urls: list[Span] = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)] if "://" in text else []
+    named = [part for url in urls for part in login_spans(text, url)]
+    if ":" in text or "=" in text:
+        named += apart([(*m.span(), "identifier") for m in IDENTIFIER.finditer(text)], [*base, *named])
+    if not urls and not named and not base:
+        return []
+    opaque = [(*m.span(), "opaque") for m in OPAQUE.finditer(text) if mixed(m[0])]
+    return [*urls, *named, *apart(opaque, [*base, *urls, *named])]
+
 
-    def nearest(to: Span, role: str) -> list[Span]:
-        parts = by_role[role]
-        low, high = bisect_left(starts[role], to[0]), bisect_right(starts[role], to[1] + reach)
-        close = [p for p in parts[max(0, low - 1) : min(high, low + 1)] if p[0] - to[1] <= reach and to[0] - p[1] <= reach]
-        close = [p for p in close if bisect_right(ends, p[0]) == bisect_right(ends, to[0])]
-        return [min(close, key=lambda p: (max(p[0] - to[1], to[0] - p[1]), p))] if close else []
+def linked(text: str, spans: Sequence[Span]) -> list[list[Span]]:
+    """Credentials: all parts in one scope, if a secret and an identifier or endpoint are among them.
 
-    found = [[secret, *nearest(secret, "identifier"), *nearest(secret, "endpoint")] for secret in by_role["secret"]]
-    # An identifier with an endpoint but no secret opens nothing.
-    return [parts for parts in found if len(parts) > 1]
+    Which of several logins a secret belongs to can't be told from the text,
+    so they stay together. An identifier with an endpoint opens nothing.
+    """
+    ends = [m.start() for m in SCOPE_END.finditer(text)]
+    scopes = [list(parts) for _, parts in groupby(sorted(spans), lambda s: bisect_right(ends, s[0]))]
+    roles = [{ROLE[s[2]] for s in parts} for parts in scopes]
+    return [parts for parts, found in zip(scopes, roles) if "secret" in found and len(found) > 1]
 
 
-def scan(text: str, reach: int = REACH) -> tuple[list[Span], list[list[Span]]]:
+def scan(text: str) -> tuple[list[Span], list[list[Span]]]:
     """All reported spans, by start and kind, and the credentials they form."""
     base = base_spans(text)
     weak = weak_spans(text, base)
-    credentials = linked(text, [*base, *weak], reach) if weak or len(base) > 1 else []
+    credentials = linked(text, [*base, *weak]) if weak or len(base) > 1 else []
     spans = {*base, *(part for parts in credentials for part in parts)}
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1])), credentials
 
@@ -131,7 +141,7 @@ def mask(text: str, spans: Sequence[Span], by: str = "[secret]") -> str:
 
 
 def find_secrets(
-    rows: DataFrame, text: str = "text", reach: int = REACH, output: str = "secrets", keep: Sequence[str] | None = None
+    rows: DataFrame, text: str = "text", output: str = "secrets", keep: Sequence[str] | None = None
 ) -> DataFrame:
     """``rows`` with a struct of the ``spans``, the linked ``credentials`` and the ``masked`` text.
 
@@ -145,7 +155,7 @@ def find_secrets(
             out: dict[str, list] = {"spans": [], "credentials": [], "masked": []}
             for value in texts:
                 value = value.as_py() or ""
-                spans, credentials = scan(value, reach)
+                spans, credentials = scan(value)
                 named = lambda parts: [{"start": a, "end": b, "kind": kind} for a, b, kind in parts]
                 out["spans"].append(named(spans))
                 out["credentials"].append([named(parts) for parts in credentials])

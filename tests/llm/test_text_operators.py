@@ -218,3 +218,23 @@ def test_secrets_and_linked_parts(spark):
     assert all(not got[i].spans for i in range(6, len(texts)))
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("postgres://admin:S3cretPassw0rdXyz@host/db", "postgres://[secret]:[secret]@host/db"),
+        ("see mongodb+srv://app:hunter@db.example.org.", "see mongodb+srv://[secret]:[secret]@db.example.org."),
+        ("rediss://:hunter@cache", "rediss://:[secret]@cache"),
+        ("https://Zx9kQ2mP7rT4vW1yB8nL@git.example.org/a", "https://[secret]@git.example.org/a"),
+        ("https://a.example.org/?user=maria&token=abcdef1", "https://a.example.org/?[secret]&[secret]"),
+        ("ssh://git@example.org/a and https://example.org:80/@b", None),
+        ("login: maria" + " word" * 900 + " Zx9kQ2mP7rT4vW1yB8nL", "[secret]" + " word" * 900 + " [secret]"),
+        ("login: maria, login: peter, Zx9kQ2mP7rT4vW1yB8nL, login: ada", "[secret], [secret], [secret], [secret]"),
+        ("login: maria\n\nlogin: peter Zx9kQ2mP7rT4vW1yB8nL", "login: maria\n\n[secret] [secret]"),
+    ],
+)
+def test_all_parts_of_a_credential_are_masked(text, masked):
+    spans, credentials = secrets.scan(text)
+    assert bool(credentials) == (masked is not None)
+    assert secrets.mask(text, spans) == (masked or text)
+
+
