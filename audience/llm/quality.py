@@ -64,11 +64,11 @@ def count_grams(rows: DataFrame, text: str, trusted: str) -> DataFrame:
 def log_ratios(rows: DataFrame, trusted_keys: DataFrame, text: str = "text", key: str = "doc_id") -> np.ndarray:
     """For each bucket the log ratio of its trusted to its raw probability.
 
-    Counts cover all of ``rows``. ``trusted_keys`` has a column ``key`` and
-    must be small enough to broadcast. Without trusted text all ratios are 0.
+    Counts cover all of ``rows``, and all of them whose key is in the column
+    ``key`` of ``trusted_keys``. Without trusted text all ratios are 0.
     """
     trusted_keys = trusted_keys.select("key", F.lit(True).alias("trusted")).distinct()
-    flagged = rows.select(column(key).alias("key"), column(text).alias("text")).join(F.broadcast(trusted_keys), "key", "left")
+    flagged = rows.select(column(key).alias("key"), column(text).alias("text")).join(trusted_keys, "key", "left")
     found = count_grams(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")), "text", "trusted").collect()
     counts = np.zeros((2, BUCKETS))
     for row in found:  # one for each bucket at most

@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, toxicity
-from audience.llm.sampling import labelled_sample
-
-#: Trusted documents that the quality model's target counts come from, at most.
-TRUSTED_DOCS = 50_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,7 +39,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether the rules and the likelihood ratio keep it."""
     documents = _table(spark, folder, "documents")
-    trusted = labelled_sample(documents, _table(spark, folder, "labels").where("quality = 1"), "doc_id", "quality", TRUSTED_DOCS)
+    trusted = _table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("key"))
     rows = quality.score_quality(documents, quality.log_ratios(documents, trusted), keep=["doc_id"])
     failed = quality.rule_failed()
     return rows.select(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from audience.llm import decontamination, packing, quality, secrets, sharding, token_counts, toxicity
+from audience.llm import decontamination, packing, quality, queries, secrets, sharding, token_counts, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "a b c d\n" * 40, "é中🙂 " * 30, "x" * 70_000, "w " * 40_000]
@@ -127,6 +127,14 @@ def test_trusted_wording_scores_higher(spark):
     assert not nothing.any()
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    ids = spark.range(50_100).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "concat('w', doc_id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    ids.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    # Where all documents are trusted, no wording tells them from the rest.
+    assert queries.document_quality(spark, str(tmp_path)).where("abs(log_ratio) > 1e-9").count() == 0
+
+
 # -- toxicity: the insults below are made up for the test
 
 
