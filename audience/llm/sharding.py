@@ -1,7 +1,7 @@
 """Shuffling a data set too large for memory into shards of equal row counts.
 
-The first pass scatters the records by a seeded hash of their content into
-buckets small enough for one task's memory. The second applies a Fisher-Yates
+The first pass scatters the records by a seeded hash of their content and
+number into buckets small enough for one task's memory. The second applies a Fisher-Yates
 shuffle to each bucket and writes it. Read in bucket order the records are
 then in random order, and every shard is one stretch of that order.
 """
@@ -35,6 +35,23 @@ def _by_code(a: Column, b: Column) -> Column:
     return F.when(a.code < b.code, -1).when(a.code > b.code, 1).otherwise(0)
 
 
+def scattered(rows: DataFrame, buckets: int, seed: int = 0) -> DataFrame:
+    """Each record as the struct ``record``, with a random ``code`` and the ``bucket`` it gives.
+
+    Equal records get codes of their own, so that they scatter like others.
+    They are numbered in sorted partitions: a repeated task can swap the
+    numbers of equal records only, which changes nothing.
+    """
+    hashed = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType | VariantType)]
+    if len(hashed) < len(rows.columns):
+        # Records may differ in what has no hash; reading them from files fixes their order.
+        rows = saved(rows, "unshuffled")
+    content = rows.select(F.xxhash64(F.lit(seed), *hashed).alias("content"), F.struct(*map(column, rows.columns)).alias("record"))
+    numbered = content.sortWithinPartitions("content").withColumn("number", F.monotonically_increasing_id())
+    coded = numbered.select(F.xxhash64("content", "number").alias("code"), "record")
+    return coded.select(F.pmod("code", F.lit(buckets)).alias("bucket"), "code", "record")
+
+
 def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Each record as the struct ``record``, with its ``shard`` and its ``slot`` there.
 
@@ -47,11 +64,10 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
         raise ValueError("at least one shard is needed")
     total = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
-    hashed = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType | VariantType)]
-    scattered = rows.select(F.xxhash64(F.lit(seed), *hashed).alias("code"), F.struct(*map(column, rows.columns)).alias("record"))
     # A fixed order before the shuffle makes a repeated task give the same result.
     mixed = (
-        scattered.groupBy(F.pmod("code", F.lit(buckets)).alias("bucket"))
+        scattered(rows, buckets, seed)
+        .groupBy("bucket")
         .agg(F.array_sort(F.collect_list(F.struct("code", "record")), _by_code).alias("records"))
         .sortWithinPartitions("bucket")
         .select("bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("at", "entry"))

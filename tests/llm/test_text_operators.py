@@ -94,6 +94,14 @@ def test_shards_of_nothing_and_of_one_row(spark):
     assert sharding.shuffled_shards(documents(spark, ["a"]), 4).select("slot").collect()[0].slot == 0
 
 
+def test_equal_rows_scatter_over_all_buckets(spark):
+    rows = spark.range(1000).selectExpr("7 AS doc_id", "'same' AS text")
+    sizes = [r["count"] for r in sharding.scattered(rows, 10).groupBy("bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+    with_map = rows.selectExpr("*", "map('a', 1) AS extra")
+    assert sharding.shuffled_shards(with_map, 3, bucket_bytes=2_000).groupBy("shard").count().count() == 3
+
+
 # -- quality
 
 
