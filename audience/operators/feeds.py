@@ -43,7 +43,12 @@ def feed_members(diff: DataFrame, feed: str) -> DataFrame:
 
 
 def id_groups(diff: DataFrame, feed: str) -> DataFrame:
-    """Per segment, the ascending distinct ids of one feed (a report, not a feed input)."""
+    """Per segment, the ascending distinct ids of one feed (a report, not a feed input).
+
+    One task holds all ids of a segment, and a row can't exceed 2 GB: about 264
+    million ids, or fewer if the task's memory ends first. :func:`id_batches`
+    gives the same ids of segments of any size, in slices that all tasks compute.
+    """
     return (feed_members(diff, feed).groupBy(*SEG)
             .agg(F.sort_array(F.collect_list("supporter_id")).alias("supporter_ids")))
 
