@@ -6,12 +6,28 @@ compact report for each document, or for each piece, from its result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience.llm import decontamination, language_model, near_duplicates, packing, quality, repeated_passages, secrets, sharding, token_counts, toxicity
+from audience.llm import (
+    clustering,
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    piece_encoding,
+    quality,
+    repeated_passages,
+    secrets,
+    sharding,
+    token_counts,
+    toxicity,
+    whitening,
+)
+from audience.llm.vectors import usable
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +150,52 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets.spans")).alias("spans"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each 64-dimensional embedding's cluster among 40, with digests that tell whether two runs agree."""
+    embeddings = _table(spark, folder, "embeddings")
+    found = clustering.fit(embeddings, clusters=40, size=64)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    about = spark.createDataFrame(
+        [(i, own, sum(found.inertia), digest) for i, (own, digest) in enumerate(zip(found.inertia, digests, strict=True))],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    rows = clustering.assign(embeddings, found, keep=["vec_id"]).select("vec_id", "nearest.*")
+    return rows.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    rows = piece_encoding.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
+    return rows.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of each embedding, one a row.
+
+    Embeddings are taken in steps of 1/64 and moved far from zero, which shows
+    that nothing is lost in centring them. A deviation that BIGINT can't hold is null.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, folder, "embeddings").where(usable("embedding")).select("vec_id", steps.alias("steps"))
+    found = whitening.whiten(vectors, 32, "steps")
+    count, sums = F.lit(found.count).cast("long"), F.array(*[F.lit(s).cast("long") for s in found.sums]).cast("array<long>")
+    apart = F.transform("steps", lambda x, i: F.try_subtract(F.try_multiply(x, count), F.get(sums, i)))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    rows = found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
