@@ -146,16 +146,13 @@ class PieceEncoder:
 
 
 def word_table(rows: DataFrame, model: str, text: str = "text", most: int = TABLE_WORDS) -> pa.Table:
-    """The segmentation of the words that most tasks share, ``most`` of them at the utmost."""
+    """The segmentation of the words that most tasks share, about ``most`` of them at the utmost."""
     words = saved(shared_words(rows, text, PieceEncoder(model).split).where("tasks > 1"), "words")
-    least, held = 2, 0
     # By powers of two, so that only a few numbers reach the driver.
-    sizes = words.groupBy(F.floor(F.log2("tasks")).alias("power")).count().orderBy(F.desc("power")).collect()
-    for size in sizes:
-        held += size["count"]
-        if held > most:
-            least = 2 ** (size.power + 1)
-            break
+    power, chosen, room = F.floor(F.log2("tasks")), F.lit(False), most
+    for size in words.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        share = int(1024 * min(1, room / size["count"]))
+        chosen, room = chosen | (power == size.power) & (F.pmod("code", F.lit(1024)) < share), max(0, room - size["count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
@@ -163,7 +160,7 @@ def word_table(rows: DataFrame, model: str, text: str = "text", most: int = TABL
             ids, decoded = encoder.segment(batch.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["code", "ids", "decoded"])
 
-    return words.where(F.col("tasks") >= least).mapInArrow(run, "code long, ids array<int>, decoded string").toArrow()
+    return words.where(chosen).mapInArrow(run, "code long, ids array<int>, decoded string").toArrow()
 
 
 def encode_pieces(rows: DataFrame, model: str, text: str = "text", output: str = "pieces", keep: Sequence[str] | None = None) -> DataFrame:
