@@ -4,17 +4,20 @@ A segment's filter is Spark SQL text that reads ``supporters``, ``gifts``,
 ``activities`` and ``membership_read`` and returns a ``supporter_id`` column.
 Evaluation has three phases:
 
-1. **Analysis** (driver, metadata only). Each text is wrapped as a derived
-   table and analysed with ``spark.sql``; parse errors, unknown names and a
-   missing or unusable ``supporter_id`` column are recorded per segment
-   without running anything.
-2. **Execution in bounded groups.** The healthy filters are stamped with
+1. **Analysis** (driver, metadata only). Filters that differ only in their
+   literals are joined into one query (see :mod:`audience.operators.templates`),
+   so scans of the tables grow with the different templates, not with the
+   segments. Any other text is wrapped as a derived table of its own. Parse
+   errors, unknown names and a missing or unusable ``supporter_id`` column are
+   recorded per segment without running anything.
+2. **Execution in bounded groups.** The healthy queries are stamped with
    their tenant and segment, unioned a group at a time, and reduced to a
    *profile*: one row per (segment, id) with the number of output rows that
    carried it (partial aggregation runs before the shuffle). Each group is
    written once. A group that fails at run time is split in halves until the
    failing filters are isolated, so one bad filter costs ``O(log group)``
-   extra jobs and never fails the others.
+   extra jobs and never fails the others. Only faults of storage or of the
+   cluster stop the run; any other error belongs to the filter that raised it.
 3. **Validation.** A filter that returned a NULL id or one that cannot be read
    as BIGINT fails its segment (the change tables declare ids NOT NULL).
 
@@ -28,6 +31,7 @@ import itertools
 import logging
 import re
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -38,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience.functions.columns import KEY, SEG
+from audience.operators import templates
 from audience.plans.store import scratch_path, sized
 from audience.sources.tables import FILTER_TABLES
 
@@ -58,6 +63,8 @@ PROFILE_SCHEMA = T.StructType([
 # cluster stays busy while the driver plans the next ones.
 DEFAULT_GROUP_SIZE = 8
 DEFAULT_CONCURRENCY = 16
+# Filters of one template in one query, at most.
+MOST_JOINED = 1_000
 
 
 @dataclass(frozen=True)
@@ -121,15 +128,19 @@ def filter_views(tables):
             tables.spark.catalog.dropTempView(view)
 
 
+def _over(views: dict[str, str], query: str) -> str:
+    """The query, in which the names of the filters' tables stand for the given views."""
+    named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+    return f"WITH {named} {query}"
+
+
 def wrap(sql: str, views: dict[str, str]) -> str:
     """The filter as a derived table; its own lines keep trailing comments harmless.
 
-    The names that it uses for its tables stand for the given views.
     Wrapping also means only a query can be run: a statement such as
     ``DROP TABLE`` does not parse inside ``FROM (...)``.
     """
-    named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
-    return f"WITH {named} SELECT * FROM (\n{sql}\n) AS segment_filter"
+    return _over(views, f"SELECT * FROM (\n{sql}\n) AS segment_filter")
 
 
 def _id_expression(dtype: T.DataType, c: F.Column) -> F.Column | None:
@@ -144,58 +155,112 @@ def _id_expression(dtype: T.DataType, c: F.Column) -> F.Column | None:
 
 @dataclass
 class Analysed:
-    definition: Definition
+    definitions: list[Definition]            # one, or several of one template
     frame: DataFrame | None = None           # stamped (nonprofit_id, segment_id, raw, sid)
     failure: Failure | None = None
 
 
-# SQLSTATE classes of errors that an expression raises: data exceptions, failed
-# assertions and errors found while analysing.
-_FILTER_FAULT = re.compile(r"SQLSTATE: ?(2|42|P0)")
+# Errors that files, the network or the cluster raise, as against those of expressions.
+_OUTAGE_CLASS = re.compile(r"java\.(io|net|nio)\.|org\.apache\.hadoop\.|java\.util\.concurrent\.")
+_OUTAGE_TEXT = re.compile(r"SQLSTATE: ?(KD|08)\w*\s*$|unrelated to the running tasks|FetchFailed"
+                          r"|(SparkContext|Job \d+|Stage \d+) (was|has been|is being)? ?(shut down|stopped|cancelled)")
+
+
+def _causes(e: Exception) -> list[tuple[str, str]]:
+    """Class and message of an error and of those behind it, as Spark's JVM has them."""
+    cause = getattr(e, "_origin", None) or getattr(e, "java_exception", None)
+    found = []
+    while cause is not None and len(found) < 20:
+        found.append((cause.getClass().getName(), str(cause.getMessage() or "")))
+        cause = cause.getCause()
+    return found
 
 
 def is_filter_fault(e: Exception) -> bool:
     """Whether the filter's own text caused the error, not storage or the cluster."""
-    return isinstance(e, (ParseException, AnalysisException)) or bool(_FILTER_FAULT.search(str(e)))
+    if isinstance(e, (ParseException, AnalysisException)):
+        return True
+    causes = _causes(e)
+    return bool(causes) and not any(_OUTAGE_CLASS.match(name) or _OUTAGE_TEXT.search(text) for name, text in causes)
 
 
-def analyse(spark: SparkSession, definition: Definition, views: dict[str, str]) -> Analysed:
-    """Analyse one filter without running it; it may use the parameter ``:nonprofit_id``."""
-    if definition.sql is None or not definition.sql.strip():
-        return Analysed(definition, failure=Failure("parse", "the filter text is empty"))
-    try:
-        df = spark.sql(wrap(definition.sql, views), args={"nonprofit_id": definition.nonprofit_id})
-    except ParseException as e:
-        return Analysed(definition, failure=Failure("parse", _text(e)))
-    except AnalysisException as e:
-        return Analysed(definition, failure=Failure("analysis", _text(e)))
-    except Exception as e:  # other planner errors surface while analysing
-        if not is_filter_fault(e):
-            raise
-        return Analysed(definition, failure=Failure("analysis", _text(e)))
+def fault_text(e: Exception, sql: str) -> str:
+    """What is wrong with a filter: the kind of error and the filter's line, if Spark tells it.
+
+    The text is the same whenever the filter fails in the same way. It therefore
+    leaves out values from the data, which depend on the row that failed first.
+    """
+    said = str(e)
+    if isinstance(e, (ParseException, AnalysisException)):
+        text = re.sub(r"\b(\w+)_[0-9a-f]{32}\b", r"\1", said.partition("SQLSTATE")[0]).strip()
+    else:
+        name, message = _causes(e)[-1]
+        condition = re.match(r"\[([A-Z0-9_.]+)\]", message)
+        text = condition[1] if condition else name
+    line = re.search(r"\bline (\d+),? pos", said)
+    # The first line of the query is not the filter's.
+    own = sql.splitlines()[int(line[1]) - 2:int(line[1]) - 1] if line and int(line[1]) > 1 else []
+    return f"{text} in: {own[0].strip()}" if own else text
+
+
+def _stamped(df: DataFrame, nonprofit_id: F.Column, segment_id: F.Column) -> DataFrame | Failure:
+    """The ids that a filter returns, with their segment; or why it has none."""
     fields = [f for f in df.schema.fields if f.name.lower() == "supporter_id"]
     if not fields:
-        return Analysed(definition, failure=Failure(
-            "no_supporter_id", "the filter returns no supporter_id column"))
+        return Failure("no_supporter_id", "the filter returns no supporter_id column")
     if len(fields) > 1:
-        return Analysed(definition, failure=Failure(
-            "analysis", "the filter returns more than one supporter_id column"))
+        return Failure("analysis", "the filter returns more than one supporter_id column")
     raw = df[fields[0].name]
     sid = _id_expression(fields[0].dataType, raw)
     if sid is None:
-        return Analysed(definition, failure=Failure(
-            "no_supporter_id",
-            f"supporter_id has type {fields[0].dataType.simpleString()}, not an integer or text"))
-    stamped = df.select(
-        F.lit(definition.nonprofit_id).cast("bigint").alias("nonprofit_id"),
-        F.lit(definition.segment_id).cast("bigint").alias("segment_id"),
-        raw.cast("string").alias("raw_id"),
-        sid.alias("supporter_id"))
-    return Analysed(definition, frame=stamped)
+        return Failure("no_supporter_id",
+                       f"supporter_id has type {fields[0].dataType.simpleString()}, not an integer or text")
+    return df.select(nonprofit_id.cast("bigint").alias("nonprofit_id"), segment_id.cast("bigint").alias("segment_id"),
+                     raw.cast("string").alias("raw_id"), sid.alias("supporter_id"))
 
 
-def _text(e: Exception) -> str:
-    return str(e).strip() or type(e).__name__
+def analyse(spark: SparkSession, definition: Definition, views: dict[str, str]) -> Analysed:
+    """Analyse one filter without running it; it may use the parameter ``:nonprofit_id``."""
+    if definition.sql is None or not definition.sql.strip():
+        return Analysed([definition], failure=Failure("parse", "the filter text is empty"))
+    # Given parameters, Spark no longer tells where a text fails to parse.
+    args = {"nonprofit_id": definition.nonprofit_id} if ":nonprofit_id" in definition.sql.lower() else None
+    try:
+        df = spark.sql(wrap(definition.sql, views), args=args)
+    except Exception as e:
+        if not is_filter_fault(e):
+            raise
+        problem = "parse" if isinstance(e, ParseException) else "analysis"
+        return Analysed([definition], failure=Failure(problem, fault_text(e, definition.sql)))
+    found = _stamped(df, F.lit(definition.nonprofit_id), F.lit(definition.segment_id))
+    if isinstance(found, Failure):
+        return Analysed([definition], failure=found)
+    return Analysed([definition], frame=found)
+
+
+def _analyse_unit(spark: SparkSession, unit: list[Definition], views: dict[str, str]) -> list[Analysed]:
+    """Analyse filters of one template as one query, or each alone if Spark can't join them."""
+    if len(unit) > 1:
+        query = templates.joined([(d.nonprofit_id, d.segment_id, d.sql) for d in unit])
+        try:
+            df = spark.sql(_over(views, query))
+            found = _stamped(df, F.col("filter_tenant"), F.col("filter_segment"))
+        except Exception as e:
+            if not is_filter_fault(e):
+                raise
+        else:
+            if not isinstance(found, Failure):
+                return [Analysed(unit, frame=found)]
+    return [analyse(spark, d, views) for d in unit]
+
+
+def _units(definitions: list[Definition]) -> list[list[Definition]]:
+    """The definitions by template; those that must run alone are units of their own."""
+    by_template: dict[object, list[Definition]] = defaultdict(list)
+    for d in definitions:
+        found = templates.split(d.sql) if d.sql else None
+        by_template[found[0] if found else d].append(d)
+    return [same[i:i + MOST_JOINED] for same in by_template.values() for i in range(0, len(same), MOST_JOINED)]
 
 
 def _profile_of(frames: list[DataFrame]) -> DataFrame:
@@ -211,7 +276,7 @@ def _profile_of(frames: list[DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _run_groups(spark: SparkSession, items: list[Analysed], base: str,
+def _run_groups(spark: SparkSession, items: list[Analysed], base: str, views: dict[str, str],
                 failures: dict, counter) -> list[str]:
     """Write the profile of ``items``; bisect on run-time failure. Returns written paths."""
     if not items:
@@ -223,12 +288,14 @@ def _run_groups(spark: SparkSession, items: list[Analysed], base: str,
     except Exception as e:
         if not is_filter_fault(e):
             raise
-        if len(items) == 1:
-            failures[items[0].definition.key] = Failure("runtime", _text(e))
+        if len(items) > 1:
+            halves = items[:len(items) // 2], items[len(items) // 2:]
+        elif len(own := items[0].definitions) > 1:
+            halves = [_analyse_unit(spark, part, views) for part in (own[:len(own) // 2], own[len(own) // 2:])]
+        else:
+            failures[own[0].key] = Failure("runtime", fault_text(e, own[0].sql))
             return []
-        mid = len(items) // 2
-        return (_run_groups(spark, items[:mid], base, failures, counter)
-                + _run_groups(spark, items[mid:], base, failures, counter))
+        return [p for half in halves for p in _run_groups(spark, half, base, views, failures, counter)]
 
 
 @contextmanager
@@ -243,17 +310,18 @@ def quiet_query_errors():
         log.setLevel(level)
 
 
-def analyse_all(spark: SparkSession, tables, definitions: list[Definition],
+def analyse_all(spark: SparkSession, views: dict[str, str], definitions: list[Definition],
                 concurrency: int = DEFAULT_CONCURRENCY):
     """Analyse every definition; returns (healthy analyses, failures by key)."""
     failures: dict[tuple[int, int], Failure] = {}
     healthy: list[Analysed] = []
-    with filter_views(tables) as views, quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
-        for a in pool.map(lambda d: analyse(spark, d, views), definitions):
-            if a.failure is not None:
-                failures[a.definition.key] = a.failure
-            else:
-                healthy.append(a)
+    with ThreadPoolExecutor(max(1, concurrency)) as pool:
+        for found in pool.map(lambda unit: _analyse_unit(spark, unit, views), _units(definitions)):
+            for a in found:
+                if a.failure is not None:
+                    failures[a.definitions[0].key] = a.failure
+                else:
+                    healthy.append(a)
     return healthy, failures
 
 
@@ -261,13 +329,14 @@ def evaluate(spark: SparkSession, tables, definitions: list[Definition],
              group_size: int = DEFAULT_GROUP_SIZE, validate: bool = True,
              concurrency: int = DEFAULT_CONCURRENCY) -> Evaluation:
     """Run every definition once and return its profile and failures."""
-    healthy, failures = analyse_all(spark, tables, definitions, concurrency)
     base = scratch_path(spark, "filter-profile")
     counter = itertools.count()
-    groups = [healthy[i:i + group_size] for i in range(0, len(healthy), group_size)]
-    with quiet_query_errors(), ThreadPoolExecutor(max(1, concurrency)) as pool:
-        written = list(pool.map(
-            lambda g: _run_groups(spark, g, base, failures, counter), groups))
+    with filter_views(tables) as views, quiet_query_errors():
+        healthy, failures = analyse_all(spark, views, definitions, concurrency)
+        groups = [healthy[i:i + group_size] for i in range(0, len(healthy), group_size)]
+        with ThreadPoolExecutor(max(1, concurrency)) as pool:
+            written = list(pool.map(
+                lambda g: _run_groups(spark, g, base, views, failures, counter), groups))
     paths = [p for group_paths in written for p in group_paths]
     if paths:
         profile = spark.read.schema(PROFILE_SCHEMA).parquet(*paths)
@@ -327,7 +396,8 @@ def filter_duplicates(ev: Evaluation) -> DataFrame:
 
 def filter_check(spark: SparkSession, tables, definitions: list[Definition]) -> DataFrame:
     """Analyse each filter without running it; ``problem`` is NULL when it is usable."""
-    _, failures = analyse_all(spark, tables, definitions)
+    with filter_views(tables) as views, quiet_query_errors():
+        _, failures = analyse_all(spark, views, definitions)
     rows = [(d.nonprofit_id, d.segment_id,
              failures[d.key].problem if d.key in failures else None) for d in definitions]
     return spark.createDataFrame(rows, "nonprofit_id bigint, segment_id bigint, problem string")

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from audience import jobs
-from audience.operators.filters import Definition, analyse_all
+from audience.operators.filters import Definition, analyse_all, filter_views
 from audience.sources.tables import SCHEMAS
 
 from builders import make_tables, supporter_row
@@ -47,6 +47,19 @@ def test_filters_read_only_their_tenants_partition(spark, tmp_path):
     tables = make_tables(spark, [], [], []).with_frames(
         supporters=spark.read.schema(SCHEMAS["supporters"]).parquet(path))
     sql = "SELECT supporter_id FROM supporters WHERE nonprofit_id = :nonprofit_id"
-    (found,), _ = analyse_all(spark, tables, [Definition(2, 1, sql)])
+    with filter_views(tables) as views:
+        (found,), _ = analyse_all(spark, views, [Definition(2, 1, sql)])
     pruned = [line for line in plan_text(found.frame).splitlines() if line.startswith("PartitionFilters")]
     assert len(pruned) == 1 and "= 2)" in pruned[0]
+
+
+def test_scans_grow_with_templates_not_with_segments(spark, tmp_path):
+    path = str(tmp_path / "gifts")
+    spark.createDataFrame([], SCHEMAS["gifts"]).write.parquet(path)
+    tables = make_tables(spark, [], [], []).with_frames(gifts=spark.read.schema(SCHEMAS["gifts"]).parquet(path))
+    plain = "SELECT supporter_id FROM gifts WHERE nonprofit_id = {0} AND amount >= {1}"
+    total = "SELECT supporter_id FROM gifts WHERE nonprofit_id = {0} GROUP BY supporter_id HAVING sum(amount) > {1}"
+    with filter_views(tables) as views:
+        for text in (plain, total):
+            found, _ = analyse_all(spark, views, [Definition(i, i, text.format(i, 10 * i)) for i in range(20)])
+            assert len(found) == 1 and plan_text(found[0].frame).count("Scan parquet") == 2  # in the tree and in the list

@@ -50,6 +50,49 @@ def test_only_the_filter_fails_a_segment(spark, monkeypatch):
         filters.evaluate(spark, tables, [given])
 
 
+# Filters that are wrong only once Spark runs them.
+FAULTY = {
+    "open group": "SELECT supporter_id FROM supporters WHERE country RLIKE '('",
+    "pattern from data": "SELECT supporter_id FROM supporters WHERE country RLIKE concat('(', country)",
+    "deep pattern": "SELECT supporter_id FROM supporters WHERE repeat('ab', 20000) RLIKE '^(a|b)*$'",
+    "long array": "SELECT supporter_id FROM supporters WHERE size(sequence(1L, 10000000000L + supporter_id)) > 0",
+    "raised": "SELECT supporter_id FROM supporters WHERE raise_error('java.io.IOException') IS NULL",
+    "value from data": "SELECT supporter_id FROM supporters WHERE CAST(country AS INT) > 0",
+    "parse": "SELECT supporter_id\nFORM supporters",
+    "column": "SELECT supporter_id\nFROM supporters\nWHERE no_such_column = 1",
+}
+
+
+def test_faulty_filters_fail_only_their_segment(spark):
+    people = [supporter_row(i, 1, country) for i, country in enumerate(["US", "FR", "AU", "DE"])]
+    sound = [filters.Definition(1, 100 + i, f"SELECT supporter_id FROM supporters WHERE supporter_id >= {i}") for i in range(4)]
+    faulty = [filters.Definition(1, i, sql) for i, sql in enumerate(FAULTY.values())]
+    texts = []
+    for _ in range(2):
+        found = filters.evaluate(spark, make_tables(spark, [], [], people).with_frames(
+            supporters=spark.createDataFrame(people, SCHEMAS["supporters"]).repartition(4)), sound + faulty)
+        assert set(found.failures) == {d.key for d in faulty}
+        assert found.matches().count() == 4 + 3 + 2 + 1
+        texts.append({list(FAULTY)[k[1]]: f.message for k, f in found.failures.items()})
+    assert texts[0] == texts[1]
+    assert texts[0]["value from data"] == "CAST_INVALID_INPUT in: SELECT supporter_id FROM supporters WHERE CAST(country AS INT) > 0"
+    assert texts[0]["open group"] == "java.util.regex.PatternSyntaxException"
+    assert texts[0]["column"].endswith("in: WHERE no_such_column = 1") and "`no_such_column`" in texts[0]["column"]
+    assert texts[0]["parse"].endswith("in: FORM supporters")
+
+
+def test_unreadable_tables_stop_the_run(spark, tmp_path):
+    path = str(tmp_path / "supporters")
+    spark.createDataFrame([supporter_row(1, 1)], SCHEMAS["supporters"]).write.parquet(path)
+    rows = spark.read.schema(SCHEMAS["supporters"]).parquet(path)
+    for name in os.listdir(path):
+        if name.startswith("part"):
+            (tmp_path / "supporters" / name).write_bytes(b"broken")
+    with pytest.raises(Exception, match="KD001"):
+        filters.evaluate(spark, make_tables(spark, [], [], []).with_frames(supporters=rows),
+                         [filters.Definition(1, 1, "SELECT supporter_id FROM supporters")])
+
+
 def test_evaluations_side_by_side_read_their_own_tables(spark):
     spark.range(1).createOrReplaceTempView("supporters")
     every = [filters.Definition(1, 1, "SELECT supporter_id FROM supporters")]
