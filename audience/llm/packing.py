@@ -9,6 +9,7 @@ need no padding. A sequence is one piece, so none crosses documents.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -18,12 +19,16 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from audience.llm.batches import column, map_texts
 
 #: How byte-level vocabularies cut a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that tiktoken can't cut it.
+BLANK = re.compile(r"\s{10000}")
+
 PIECE = StructType(
     [
         StructField("start", LongType()),
@@ -53,8 +58,14 @@ class ByteEncoder:
         ranks = {bytes(of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
+        self.path = path
 
     def ids(self, text: str) -> list[int]:
+        if len(text) >= 10_000 and BLANK.search(text):
+            plain = Tokenizer.from_file(self.path)
+            plain.no_truncation()
+            plain.no_padding()
+            return plain.encode(text, add_special_tokens=False).ids
         if any(s in text for s in self.special):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -24,6 +25,8 @@ BUCKETS = 1 << 16
 #: The part of the raw model in the trusted one, so that no single word decides.
 RAW_SHARE = 0.1
 THRESHOLD = -0.2
+#: Trusted keys that tasks look up in one pass over the texts (32 MB); more take further passes.
+PASS_KEYS = 4_000_000
 REPEAT_WORDS = 5
 LINES = word_bytes(b"\n")
 SYMBOLS = ~word_bytes(b"#*$%&|<>")
@@ -41,23 +44,27 @@ def grams(word_hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes.astype(np.int64), np.concatenate([np.arange(len(word_hashes)), at])
 
 
-def count_grams(rows: DataFrame, text: str, trusted: str) -> DataFrame:
-    """How often each bucket occurs in all rows, and in those flagged as trusted."""
+def count_grams(rows: DataFrame, text: str, key: Column, trusted: np.ndarray) -> DataFrame:
+    """How often each bucket occurs in all rows, and in those whose ``key`` is in the sorted array ``trusted``."""
+    shared = rows.sparkSession.sparkContext.broadcast(trusted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = np.append(shared.value, 0)
         counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for block in blocks(batch, 0):
                 data, offsets = utf8(block.column(0))
                 starts, ends, first = spans(data, offsets)
                 codes, at = grams(hashes(data, starts, ends), first)
-                flags = np.repeat(np.asarray(block.column(1).to_numpy(zero_copy_only=False), bool), np.diff(first))
+                own = pc.fill_null(block.column(1), 0).to_numpy()
+                found = (keys[np.searchsorted(keys[:-1], own)] == own) & block.column(1).is_valid().to_numpy(zero_copy_only=False)
+                flags = np.repeat(found, np.diff(first))
                 counts[0] += np.bincount(codes, minlength=BUCKETS)
                 counts[1] += np.bincount(codes[flags[at]], minlength=BUCKETS)
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["bucket", "raw", "trusted"])
 
-    parts = rows.select(column(text).cast("string"), column(trusted)).mapInArrow(run, "bucket long, raw long, trusted long")
+    parts = rows.select(column(text).cast("string"), key).mapInArrow(run, "bucket long, raw long, trusted long")
     return parts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
 
 
@@ -65,14 +72,22 @@ def log_ratios(rows: DataFrame, trusted_keys: DataFrame, text: str = "text", key
     """For each bucket the log ratio of its trusted to its raw probability.
 
     Counts cover all of ``rows``, and all of them whose key is in the column
-    ``key`` of ``trusted_keys``. Without trusted text all ratios are 0.
+    ``key`` of ``trusted_keys``. The keys go to the texts as 64-bit hashes, so no
+    text is moved. Without trusted text all ratios are 0.
     """
-    trusted_keys = trusted_keys.select("key", F.lit(True).alias("trusted")).distinct()
-    flagged = rows.select(column(key).alias("key"), column(text).alias("text")).join(trusted_keys, "key", "left")
-    found = count_grams(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")), "text", "trusted").collect()
+    kind = rows.schema[key].dataType
+
+    def code(keys: Column) -> Column:
+        return F.when(keys.isNotNull(), F.xxhash64(keys.cast(kind)))
+
+    codes = trusted_keys.select(code(F.col("key")).alias("code")).where("code IS NOT NULL").distinct()
+    passes = -(-codes.count() // PASS_KEYS)
     counts = np.zeros((2, BUCKETS))
-    for row in found:  # one for each bucket at most
-        counts[:, row.bucket] = row.raw, row.trusted
+    for i in range(passes):
+        own = codes.where(F.pmod("code", F.lit(passes)) == i).toArrow().column("code").to_numpy()
+        for row in count_grams(rows, text, code(column(key)), np.sort(own)).collect():  # one for each bucket at most
+            counts[0, row.bucket] = row.raw
+            counts[1, row.bucket] += row.trusted
     if not counts[1].any():
         return np.zeros(BUCKETS)
     raw, trusted = counts / counts.sum(axis=1, keepdims=True)
