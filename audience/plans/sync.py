@@ -1,5 +1,8 @@
 """The whole run: refresh, replace membership, set statuses, publish feeds.
 
+Membership is stored whole by a first run, and as layers of changes by the runs
+after it (see :mod:`audience.plans.layers`).
+
 Every output is written under ``<output_root>/<run_id>/<step>`` and marked
 committed when complete; the run folder itself is marked committed last, so a
 reader either sees a whole run or none of it. Inputs are never written.
@@ -30,7 +33,7 @@ from audience.functions.columns import SEG
 from audience.operators import delivery, feeds, filters, membership, status
 from audience.operators.catalog import tenant_frame
 from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS
-from audience.plans import store
+from audience.plans import layers, store
 from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh
 from audience.sources.tables import SCHEMAS, Tables
 
@@ -91,6 +94,8 @@ class SyncRun:
             raise FileExistsError(
                 f"run folder {self.folder} exists; resume it or use a new run_id")
         self.refresh = SegmentRefresh(spark, tables, self.tenant_ids)
+        # Store who joined and left instead of whole membership copies?
+        self.layer = layers.wants_layer(tables.parts, self.tenant_ids, settings.keep_repeats)
 
     # -- helpers ------------------------------------------------------------
     def path(self, step: str) -> str:
@@ -157,20 +162,23 @@ class SyncRun:
         ok_keys = r.succeeded_keys()
         succeeded = self.spark.createDataFrame(ok_keys, "nonprofit_id bigint, segment_id bigint")
         fresh = membership.new_member_rows(diff, s.run_ts, s.created_by, repeats)
-        # The change tables, both membership copies and the final catalog depend
-        # only on the diff, so they are written side by side.
-        self._write_all([
+        # The change tables, the membership and the final catalog depend only on
+        # the diff, so they are written side by side.
+        steps = [
             ("candidates", staged.where(F.col("change").isin("added", "retained")).select(
                 *SEG, "supporter_id", (F.col("change") == "added").alias("is_new_supporter"),
                 F.col("journey").alias("journey_triggered")), ("nonprofit_id",)),
             ("removals", staged.where(F.col("change") == "removed")
              .select(*SEG, "supporter_id"), ("nonprofit_id",)),
-            ("membership", membership.replace_segments(
-                self._own(t["membership"]), succeeded, fresh), ("nonprofit_id",)),
-            ("membership_read", membership.replace_segments(
-                self._own(t["membership_read"]), succeeded, fresh), ("nonprofit_id",)),
+            ("stamps", layers.stamps(succeeded, s.run_ts, s.created_by, s.keep_repeats), ()),
             ("segments", status.status_after(t["segments"], r.outcomes, s.run_ts), ()),
-        ])
+        ]
+        if self.layer:
+            steps.append(("member_changes", layers.changes(diff), ()))
+        else:
+            steps += [(name, membership.replace_segments(self._own(t[name]), succeeded, fresh), ("nonprofit_id",))
+                      for name in layers.COPIES]
+        self._write_all(steps)
 
         boxes = self._write_all([
             ("outbox_insert", lambda: feeds.cache_outbox(
@@ -197,8 +205,7 @@ class SyncRun:
         self._write("tenant_control", status.tenant_control_after(
             t["tenant_control"], finished, s.run_ts))
         summary = self._write("summary", r.summary)
-        store.publish(self.spark.createDataFrame(self._snapshots(), SNAPSHOT_SCHEMA),
-                      self.path("snapshots"))
+        layers.publish_parts(self.spark, self.folder, self.parts())
         store.mark_committed(self.spark, self.folder)
         self.journey_failed = failed
         return summary.select(*r.summary.columns)
@@ -209,12 +216,9 @@ class SyncRun:
             return table
         return table.where(F.col("nonprofit_id").isin(self.tenant_ids))
 
-    def _snapshots(self) -> list[tuple[int | None, str]]:
-        """Which run holds each tenant's current membership; no tenant stands for all others."""
-        if self.tenant_ids is None:
-            return [(None, self.folder)]
-        return ([s for s in self.tables.snapshots if s[0] not in self.tenant_ids]
-                + [(i, self.folder) for i in self.tenant_ids])
+    def parts(self) -> list[layers.Part]:
+        """Which runs hold the current membership once this one is done."""
+        return layers.parts_after(self.tables.parts, self.folder, self.tenant_ids, self.layer)
 
     def _deliver(self, feed: str, outbox: DataFrame) -> DataFrame:
         """Send what has no successful receipt yet."""
@@ -246,33 +250,14 @@ def tables_after(tables: Tables, run_folder: str) -> Tables:
     """
     if not store.is_committed(tables.spark, run_folder):
         raise ValueError(f"the run in {run_folder} has not finished; resume it first")
-    def written(folder: str, name: str) -> DataFrame:
-        return store.read_published(tables.spark, store.join_path(folder, name), SCHEMAS[name])
-
-    rows = store.read_published(tables.spark, store.join_path(run_folder, "snapshots"), SNAPSHOT_SCHEMA)
-    snapshots = [tuple(r) for r in rows.collect()]
-    frames = {name: written(run_folder, name) for name in ("segments", "tenant_control")}
-    for name in ("membership", "membership_read"):
-        tenants: dict[str, list[int]] = {}
-        current = tables[name]
-        for tenant, folder in snapshots:
-            if tenant is None:
-                current = written(folder, name)
-            else:
-                tenants.setdefault(folder, []).append(tenant)
-        covered = F.col("nonprofit_id").isin([t for ids in tenants.values() for t in ids])
-        current = current.where(~F.coalesce(covered, F.lit(False)))
-        for folder, ids in tenants.items():
-            current = current.unionByName(written(folder, name).where(F.col("nonprofit_id").isin(ids)))
-        frames[name] = current
-    out = tables.with_frames(**frames)
-    out.snapshots = snapshots
+    parts = layers.read_parts(tables.spark, run_folder)
+    frames = {name: store.read_published(tables.spark, store.join_path(run_folder, name), SCHEMAS[name])
+              for name in ("segments", "tenant_control")}
+    out = tables.with_frames(**frames, **layers.current(tables, parts))
+    out.parts = parts
     return out
 
 
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("nonprofit_id", T.LongType()), T.StructField("folder", T.StringType())])
-
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("nonprofit_id", T.LongType()), T.StructField("segment_id", T.LongType()),

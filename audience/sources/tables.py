@@ -122,8 +122,8 @@ class Tables(dict):
         super().__init__(frames or {})
         self.spark = spark
         self.folder = folder
-        # Runs that hold the current membership of single tenants, or of all others.
-        self.snapshots: list[tuple[int | None, str]] = []
+        # What runs have stored of the current membership (see audience.plans.layers).
+        self.parts: list = []
 
     def __missing__(self, name: str) -> DataFrame:
         if self.folder is None:
@@ -136,5 +136,5 @@ class Tables(dict):
         """A copy where some tables are replaced by the given frames."""
         out = Tables(self.spark, self.folder, dict(self))
         out.update(frames)
-        out.snapshots = list(self.snapshots)
+        out.parts = list(self.parts)
         return out
