@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from audience.functions.columns import SEG, parse_id_list, ts_literal
 from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
 from audience.operators.delivery import CACHE_BACKOFF
-from audience.plans import chained, store
+from audience.plans import chained, layers, store
 from audience.plans.refresh import SegmentRefresh
 from audience.plans.sync import OUTBOX_SCHEMA, RunSettings, SyncRun, send_pending, tables_after
 from audience.sources import intake
@@ -456,10 +456,7 @@ def feed_batch_plan(spark: SparkSession, folder: str, cache_batch: int = feeds.C
                     journey_batch: int = feeds.JOURNEY_BATCH, tenant_ids=None) -> DataFrame:
     """Batches and ids each tenant will send per feed, before delivery."""
     diff = SegmentRefresh(spark, _tables(spark, folder), tenant_ids).diff
-    return feeds.batch_plan({
-        "insert": feeds.id_batches(diff, "insert", cache_batch),
-        "remove": feeds.id_batches(diff, "remove", cache_batch),
-        "journey": feeds.id_batches(diff, "journey", journey_batch)})
+    return feeds.batch_plan(diff, {"insert": cache_batch, "remove": cache_batch, "journey": journey_batch})
 
 
 # -- whole runs -----------------------------------------------------------------
@@ -496,25 +493,110 @@ def tenant_sync(spark: SparkSession, folder: str, nonprofit_id, sender, run_id:
     return SyncRun(spark, t, s, tenant_ids=[tenant]).run()
 
 
-def successive_runs(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
-    """Whole runs at ascending ``run_times``, each starting from what the one before left.
+def _runs_as_data_arrives(given: Tables, start: Tables, sender, run_times, **settings):
+    """Whole runs at ascending times; yields each one's number and the finished run.
 
     A run sees the supporters, gifts and activities that arrived before its
-    time; the last one sees all. ``settings`` are those of ``RunSettings``.
+    time; the last one sees all. Each starts from what the one before left.
     """
-    given = _tables(spark, folder)
     arrival = {"supporters": "created_at", "gifts": "loaded_at", "activities": "received_at"}
-    current, out = given, None
+    current = start
     for number, at in enumerate(run_times, start=1):
         s = _settings(at, sender=sender, **settings)
         seen = {} if number == len(run_times) else {
             name: given[name].where(F.col(column) < ts_literal(s.run_ts)) for name, column in arrival.items()}
-        run = SyncRun(spark, current.with_frames(**seen), s)
-        summary = run.run().join(run.refresh.due.select(*SEG, "status"), list(SEG))
+        run = SyncRun(given.spark, current.with_frames(**seen), s)
+        run.run()
+        yield number, run
+        current = tables_after(start, run.folder)
+
+
+def successive_runs(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
+    """Whole runs at ascending ``run_times``, each starting from what the one before left.
+
+    A run sees the supporters, gifts and activities that arrived before its
+    time; the last one sees all. ``settings`` are those of ``RunSettings``.
+    """
+    given, out = _tables(spark, folder), None
+    for number, run in _runs_as_data_arrives(given, given, sender, run_times, **settings):
+        summary = run.read("summary", run.refresh.summary.schema).join(run.refresh.due.select(*SEG, "status"), list(SEG))
         rows = summary.select(F.lit(number).cast("bigint").alias("run"), *SEG, "status", "mode", "outcome",
                               "added", "retained", "removed", "journeys")
         out = rows if out is None else out.unionByName(rows)
-        current = tables_after(given, run.folder)
+    return out
+
+
+def membership_history(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
+    """When each supporter joined and left each segment, over runs that start without members.
+
+    Uses only what changed at each run, and writes the history beside the last one.
+    """
+    given = _tables(spark, folder)
+    start = given.with_frames(**{name: spark.createDataFrame([], SCHEMAS[name]) for name in layers.COPIES})
+    events = None
+    for number, run in _runs_as_data_arrives(given, start, sender, run_times, **settings):
+        rows = run.read("member_changes", layers.CHANGES_SCHEMA).withColumn("run", F.lit(number))
+        events = rows if events is None else events.unionByName(rows)
+    history = membership.membership_history(events, [run_clock(t) for t in run_times])
+    store.publish(history, run.path("history"))
+    return store.read_published(spark, run.path("history"), history.schema)
+
+
+def guarded_sync(spark: SparkSession, folder: str, sender, max_loss: float = 0.5, approved=(), **settings) -> DataFrame:
+    """The whole run, but segments that would lose over ``max_loss`` of their members are held back.
+
+    A held segment keeps its members, sends nothing and gets an error status that
+    says why; its row shows the changes it would have had. ``approved`` lists the
+    ``(nonprofit_id, segment_id)`` that are never held. Purges are never held either.
+    """
+    s = _settings(sender=sender, max_loss=max_loss, approved=frozenset(map(tuple, approved)), **settings)
+    run = SyncRun(spark, _tables(spark, folder), s)
+    counts = ("added", "retained", "removed", "journeys")
+    summary = run.run()
+    rows = summary.join(run.losses.withColumnsRenamed({c: f"_{c}" for c in counts}), list(SEG), "left")
+    held = F.coalesce("held", F.lit(False))
+    return rows.select(*SEG, "mode", F.when(held, "held").otherwise(F.col("outcome")).alias("outcome"), "loss",
+                         *[F.when(held, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in counts])
+
+
+def stranded_recovery(spark: SparkSession, folder: str, sender, age_hours: int = 24, **settings) -> DataFrame:
+    """Refreshes the active tenants' segments that a crashed run left in ``processing``.
+
+    No other segment changes or is sent. Runs claim the segments they take, so
+    that two recoveries at once share them; a crashed one's claims expire.
+    """
+    t = _tables(spark, folder)
+    due = catalog.stranded_due(t["segments"], catalog.active_tenants(t["tenants"]), t["membership_read"], age_hours)
+    due = store.sized(due, "stranded")
+    tenants = [r.nonprofit_id for r in due.select("nonprofit_id").distinct().collect()]
+    s = _settings(sender=sender, **settings)
+    s.claims = s.claims or store.join_path(s.output_root or store.runs_root(spark), "claims")
+    run = SyncRun(spark, t, s, tenant_ids=tenants, due=due)
+    summary = run.run()
+    outcomes = run.refresh.outcomes.select(*SEG, "status", "new_status")
+    return summary.join(outcomes, list(SEG)).select(*SEG, "status", "new_status", "mode", "outcome", "added", "retained",
+                                                    "removed", "journeys")
+
+
+def tenant_snapshots(spark: SparkSession, folder: str, nonprofit_id, sender, **settings) -> DataFrame:
+    """Stores both membership copies by tenant, then runs one tenant, which replaces only its own part.
+
+    Returns the rows and live members of each tenant's part of each copy.
+    """
+    given, tenant = _tables(spark, folder), validate_tenant_id(nonprofit_id)
+    s = _settings(sender=sender, **settings)
+    stored = store.join_path(s.output_root or store.runs_root(spark), f"{s.run_id}-given")
+    layers.import_membership(given, stored)
+    before = tables_after(given, stored)
+    run = SyncRun(spark, before, s, tenant_ids=[tenant])
+    run.run()
+    after, out = tables_after(given, run.folder), None
+    for copy, name in (("write", "membership"), ("read", "membership_read")):
+        tenants = before[name].select("nonprofit_id").union(spark.createDataFrame([(tenant,)], "nonprofit_id bigint")).distinct()
+        rows = tenants.join(membership.tenant_sizes(after[name]), "nonprofit_id", "full_outer").select(
+            F.lit(copy).alias("copy"), "nonprofit_id", (F.col("nonprofit_id") == tenant).alias("rewritten"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "live_members")])
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -128,6 +128,21 @@ def stranded_in_catalog(segments: DataFrame, age_hours: int = 24) -> DataFrame:
                  F.floor(F.min("_age") / hour).cast("bigint").alias("age_hours")))
 
 
+def stranded_due(segments: DataFrame, run_tenants: DataFrame, membership_read: DataFrame,
+                 age_hours: int = 24) -> DataFrame:
+    """Stranded segments that would be due if a crashed run had not left them in ``processing``.
+
+    Their status before the crash is lost. One without any stored member counts
+    as ``pending``, so that its first load starts no journeys, any other as ``updated``.
+    """
+    stranded = stranded_in_catalog(segments, age_hours).select(*SEG)
+    loaded = (membership_read.join(stranded, list(SEG), "left_semi").select(*SEG).distinct()
+              .withColumn("_loaded", F.lit(True)))
+    status = F.when(F.col("_loaded"), "updated").otherwise("pending")
+    rows = catalog_segments(segments).join(stranded, list(SEG), "left_semi").join(loaded, list(SEG), "left")
+    return due_segments(rows.withColumn("status", status).select(*segments.columns), run_tenants)
+
+
 _MEMBERSHIP_REF = r"(?i)\bmembership(_read)?\b"
 # The comparisons that name segments: one id on either side, or a list of them.
 _SEGMENT_REFS = (r"(?i)segment_id\s*=\s*'?([0-9]+)", r"(?i)([0-9]+)'?\s*=\s*(?:\w+\.)?segment_id\b",

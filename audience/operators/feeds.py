@@ -147,18 +147,18 @@ def feed_routes(run_tenants: DataFrame, operation: str, host: str) -> DataFrame:
     return df.select("nonprofit_id", F.lit(feed).alias("feed"), route(host, feed).alias("route"))
 
 
-def batch_plan(batches_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """Per tenant and feed: segments, batches, ids and the largest batch."""
-    parts = [b.select(F.lit(OUTBOX_FEED[f]).alias("feed"), *SEG, "batch_size")
-             for f, b in batches_by_feed.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return (union.groupBy("nonprofit_id", "feed")
-            .agg(F.countDistinct("segment_id").cast("bigint").alias("segments"),
-                 F.count(F.lit(1)).cast("bigint").alias("batches"),
-                 F.sum("batch_size").cast("bigint").alias("ids"),
-                 F.max("batch_size").cast("bigint").alias("largest_batch")))
+def batch_plan(diff: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Per tenant and feed: segments, batches, ids and the largest batch, from counts alone."""
+    n, size = F.col("n"), F.col("size")
+    feeds = F.array(*[F.when(FEED_ROWS[f](), F.struct(F.lit(OUTBOX_FEED[f]).alias("feed"), F.lit(k).alias("size")))
+                      for f, k in sizes.items()])
+    counts = (diff.select(*SEG, F.explode(F.array_compact(feeds)).alias("in")).select(*SEG, "in.*")
+              .groupBy(*SEG, "feed", "size").agg(F.count(F.lit(1)).alias("n")))
+    return (counts.groupBy("nonprofit_id", "feed")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("segments"),
+                 F.sum(F.ceil(n / size)).cast("bigint").alias("batches"),
+                 F.sum(n).cast("bigint").alias("ids"),
+                 F.max(F.least(n, size)).cast("bigint").alias("largest_batch")))
 
 
 # Reference SQL (DuckDB) for the routes of the default cache insert feed.

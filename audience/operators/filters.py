@@ -58,10 +58,10 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
 ])
 
-# Filters run together in one Spark job. Small groups keep the cost of
+# Queries run together in one Spark job. Small groups keep the cost of
 # isolating a run-time failure low; several groups run at once so the
 # cluster stays busy while the driver plans the next ones.
-DEFAULT_GROUP_SIZE = 8
+DEFAULT_GROUP_SIZE = 3
 DEFAULT_CONCURRENCY = 16
 # Filters of one template in one query, at most.
 MOST_JOINED = 1_000

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience.functions.columns import KEY, SEG, is_live, ts_literal
@@ -100,6 +100,25 @@ def supporter_segment_counts(membership: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("segments")))
 
 
+def tenant_sizes(membership: DataFrame) -> DataFrame:
+    """Rows and distinct live members of each tenant."""
+    return (_per_key(membership).groupBy("nonprofit_id")
+            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("live").cast("bigint").alias("live_members")))
+
+
+def membership_history(events: DataFrame, run_times: list[_dt.datetime]) -> DataFrame:
+    """Unbroken stretches of runs at which each supporter was in a segment.
+
+    ``events`` has who joined and left at each run: the member key, ``run``
+    (counted from 1) and ``joined``. Nobody may be a member before the first run.
+    """
+    following = Window.partitionBy(*KEY).orderBy("run")
+    times = F.array(*[ts_literal(t) for t in run_times])
+    rows = events.select(*KEY, "run", "joined", F.lead("run").over(following).alias("_left")).where("joined")
+    return rows.select(*KEY, F.get(times, F.col("run") - 1).alias("joined_at"), F.get(times, F.col("_left") - 1).alias("left_at"),
+                       (F.coalesce("_left", F.lit(len(run_times) + 1)) - F.col("run")).cast("bigint").alias("runs"))
+
+
 def copy_drift(write_copy: DataFrame, read_copy: DataFrame) -> DataFrame:
     """Member keys whose row count or liveness differs between the two copies."""
     w = _per_key(write_copy).select(*KEY, F.col("rows").alias("write_rows"),

@@ -57,10 +57,10 @@ def failed_status(fetched: str | None) -> str:
 
 
 class SegmentRefresh:
-    """Evaluate and diff every due segment of the run's tenants, once."""
+    """Evaluate and diff every due segment of the run's tenants, or those given as ``due``, once."""
 
     def __init__(self, spark: SparkSession, tables: Tables, tenant_ids=None,
-                 group_size: int = DEFAULT_GROUP_SIZE):
+                 group_size: int = DEFAULT_GROUP_SIZE, due: DataFrame | None = None):
         self.spark = spark
         self.tables = tables
         self.group_size = group_size
@@ -69,8 +69,15 @@ class SegmentRefresh:
         else:
             self.run_tenants = catalog.tenant_frame(spark, tenant_ids)
         # Due definitions are catalog metadata, bounded by the number of segments.
-        self.due_rows = catalog.due_segments(tables["segments"], self.run_tenants).collect()
-        self.due = spark.createDataFrame([tuple(r) for r in self.due_rows], DUE_SCHEMA)
+        self.due_rows = (catalog.due_segments(tables["segments"], self.run_tenants) if due is None else due).collect()
+
+    @cached_property
+    def due(self) -> DataFrame:
+        return self.spark.createDataFrame([tuple(r) for r in self.due_rows], DUE_SCHEMA)
+
+    def keep_only(self, keys: set[tuple[int, int]]) -> None:
+        """Leave all other due segments to a later run."""
+        self.due_rows = [r for r in self.due_rows if (r["nonprofit_id"], r["segment_id"]) in keys]
 
     # -- evaluation -------------------------------------------------------
     @cached_property

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -48,7 +49,7 @@ def runs_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/audience/runs"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,7 +57,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -65,7 +66,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_path(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    fs, p = hadoop_path(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
     fs.create(p, True).close()
 
 
@@ -94,7 +95,7 @@ def published(spark: SparkSession, path: str) -> str | None:
     marker = join_path(path, COMMIT_MARKER)
     if not exists(spark, marker):
         return None
-    name = _read_text(spark, marker).strip()
+    name = read_text(spark, marker).strip()
     return join_path(path, name) if name else None
 
 
@@ -107,7 +108,7 @@ def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -115,8 +116,33 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _hadoop_path(spark, path)
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with this text unless it exists; of several callers at once, one succeeds."""
+    fs, p = hadoop_path(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's own client first looks and then writes on local disks.
+        try:
+            with open(p.toUri().getPath(), "x", encoding="utf-8") as file:
+                file.write(text)
+            return True
+        except FileExistsError:
+            return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = hadoop_path(spark, path)
     stream = fs.open(p)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -125,7 +151,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())

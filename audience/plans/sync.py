@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience.functions.columns import SEG
-from audience.operators import delivery, feeds, filters, membership, status
+from audience.operators import delivery, diff as diffs, feeds, filters, membership, status
 from audience.operators.catalog import tenant_frame
 from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS
-from audience.plans import layers, store
-from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh
+from audience.plans import claims, layers, store
+from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh, failed_status
 from audience.sources.tables import SCHEMAS, Tables
 
 
@@ -60,6 +60,14 @@ class RunSettings:
     # Load one membership row per filter output row (repeats kept) instead of
     # one per member; the diff and the feeds are the same either way.
     keep_repeats: bool = False
+    # Hold back refreshed segments that would lose more than this share of their
+    # members, except those in ``approved``; None holds none.
+    max_loss: float | None = None
+    approved: frozenset[tuple[int, int]] = frozenset()
+    # Folder in which runs claim the segments they refresh, and how long a claim
+    # of a crashed run lasts. Segments claimed by other runs are left out.
+    claims: str | None = None
+    claim_hours: float = 24
 
     def __post_init__(self):
         if self.run_ts.tzinfo is None:
@@ -79,7 +87,7 @@ class SyncRun:
 
     def __init__(self, spark: SparkSession, tables: Tables, settings: RunSettings,
                  tenant_ids=None, resume: bool = False,
-                 on_step: Callable[[str], None] | None = None):
+                 on_step: Callable[[str], None] | None = None, due: DataFrame | None = None):
         if settings.sender is None:
             raise ValueError("a run needs a sender; dry_run_sender sends nothing")
         self.spark = spark
@@ -93,7 +101,11 @@ class SyncRun:
         if not resume and store.exists(spark, self.folder):
             raise FileExistsError(
                 f"run folder {self.folder} exists; resume it or use a new run_id")
-        self.refresh = SegmentRefresh(spark, tables, self.tenant_ids)
+        self.refresh = SegmentRefresh(spark, tables, self.tenant_ids, due=due)
+        if settings.claims:
+            keys = [(r["nonprofit_id"], r["segment_id"]) for r in self.refresh.due_rows]
+            self.claimed = claims.take(spark, settings.claims, keys, settings.run_id, settings.claim_hours)
+            self.refresh.keep_only(self.claimed)
         # Store who joined and left instead of whole membership copies?
         self.layer = layers.wants_layer(tables.parts, self.tenant_ids, settings.keep_repeats)
 
@@ -139,7 +151,11 @@ class SyncRun:
         parts = {"outcomes": OUTCOME_SCHEMA, "diff": DIFF_SCHEMA}
         if self.settings.keep_repeats:
             parts["repeats"] = REPEATS_SCHEMA
+        if self.settings.max_loss is not None:
+            parts["losses"] = LOSSES_SCHEMA
         if not (self.resume and store.is_committed(self.spark, base)):
+            if self.settings.max_loss is not None:
+                store.publish(self._hold_back(), store.join_path(base, "losses"))
             store.publish(r.outcomes, store.join_path(base, "outcomes"))
             store.publish(r.diff, store.join_path(base, "diff"))
             if self.settings.keep_repeats:
@@ -149,8 +165,35 @@ class SyncRun:
                   for name, schema in parts.items()}
         r.outcome_rows = [tuple(row) for row in pinned["outcomes"].collect()]
         r.outcomes, r.diff = pinned["outcomes"], pinned["diff"]
+        self.losses = pinned.get("losses")
         return pinned.get("repeats")
 
+    def _hold_back(self) -> DataFrame:
+        """Treat segments that would lose too many members as failed.
+
+        Returns each refreshed segment's counts and loss, and whether it is held.
+        """
+        r, s = self.refresh, self.settings
+        refreshed = {(o[0], o[1]) for o in r.outcome_rows if o[2] == "refresh" and o[4]}
+        losses = {}
+        for c in diffs.change_counts(r.diff).collect():  # one row for each segment
+            key, before = (c.nonprofit_id, c.segment_id), c.retained + c.removed
+            if key in refreshed:
+                loss = c.removed / before if before else 0.0
+                held = loss > s.max_loss and key not in s.approved
+                losses[key] = (*key, loss, held, c.added, c.retained, c.removed, c.journeys)
+        for key in refreshed - losses.keys():
+            losses[key] = (*key, 0.0, False, 0, 0, 0, 0)
+        held = {k for k, row in losses.items() if row[3]}
+        r.outcome_rows = [
+            (*o[:4], False, failed_status(o[3]), f"held back: it would lose {losses[o[0], o[1]][2]:.1%} of its members")
+            if (o[0], o[1]) in held else o for o in r.outcome_rows]
+        r.outcomes = self.spark.createDataFrame(r.outcome_rows, OUTCOME_SCHEMA)
+        if held:
+            keys = self.spark.createDataFrame(sorted(held), "nonprofit_id bigint, segment_id bigint")
+            r.diff = r.diff.join(store.sized(keys, "held"), list(SEG), "left_anti")
+        return self.spark.createDataFrame(list(losses.values()), LOSSES_SCHEMA)
+
     # -- steps --------------------------------------------------------------
     def run(self) -> DataFrame:
         s, r, t = self.settings, self.refresh, self.tables
@@ -170,12 +213,11 @@ class SyncRun:
                 F.col("journey").alias("journey_triggered")), ("nonprofit_id",)),
             ("removals", staged.where(F.col("change") == "removed")
              .select(*SEG, "supporter_id"), ("nonprofit_id",)),
+            ("member_changes", layers.changes(diff), ()),
             ("stamps", layers.stamps(succeeded, s.run_ts, s.created_by, s.keep_repeats), ()),
             ("segments", status.status_after(t["segments"], r.outcomes, s.run_ts), ()),
         ]
-        if self.layer:
-            steps.append(("member_changes", layers.changes(diff), ()))
-        else:
+        if not self.layer:
             steps += [(name, membership.replace_segments(self._own(t[name]), succeeded, fresh), ("nonprofit_id",))
                       for name in layers.COPIES]
         self._write_all(steps)
@@ -207,6 +249,8 @@ class SyncRun:
         summary = self._write("summary", r.summary)
         layers.publish_parts(self.spark, self.folder, self.parts())
         store.mark_committed(self.spark, self.folder)
+        if s.claims:
+            claims.release(self.spark, s.claims, self.claimed)
         self.journey_failed = failed
         return summary.select(*r.summary.columns)
 
@@ -264,6 +308,11 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("batch_idx", T.LongType()), T.StructField("batch_size", T.LongType()),
     T.StructField("route", T.StringType()), T.StructField("payload", T.StringType())])
 
+LOSSES_SCHEMA = T.StructType([
+    T.StructField("nonprofit_id", T.LongType()), T.StructField("segment_id", T.LongType()),
+    T.StructField("loss", T.DoubleType()), T.StructField("held", T.BooleanType()),
+    *[T.StructField(name, T.LongType()) for name in ("added", "retained", "removed", "journeys")]])
+
 REPEATS_SCHEMA = T.StructType([T.StructField(name, T.LongType()) for name in
                                ("nonprofit_id", "segment_id", "supporter_id", "repeats")])
 
@@ -290,26 +339,34 @@ def send_pending(spark: SparkSession, base: str, outbox: DataFrame, feed: str, s
 
     Batches go in waves of about ``wave_batches``. Each wave commits its
     receipts before the next one starts, so a job that dies part-way sends at
-    most one wave a second time.
+    most one wave a second time. The batches are written by wave, so that a wave
+    reads no others; another attempt writes only those that failed before.
     """
-    todo_path = store.join_path(base, f"pending-{uuid.uuid4().hex}")
-    delivery.undelivered(outbox, _receipts(spark, base)).write.mode("errorifexists").parquet(todo_path)
-    todo = spark.read.schema(OUTBOX_SCHEMA).parquet(todo_path)
+    base_path = store.join_path(base, f"pending-{uuid.uuid4().hex}")
     journeys = feed == "journey"
     # A tenant's journeys stay in one wave, as its first failure stops the rest.
     keys = ("nonprofit_id",) if journeys else ("nonprofit_id", "segment_id", "batch_idx")
+    todo = left = outbox
     for attempt, wait in enumerate((0,) if journeys else backoff, start=1):
-        left = todo if attempt == 1 else delivery.undelivered(todo, _receipts(spark, base))
-        waves = math.ceil(left.count() / wave_batches)
-        if waves:
+        left = delivery.undelivered(left, _receipts(spark, base))
+        waves = max(1, math.ceil((outbox if attempt == 1 else left).count() / wave_batches))
+        path = store.join_path(base_path, f"attempt-{attempt}")
+        (left.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(waves))).hint("rebalance", "wave")
+         .write.mode("errorifexists").partitionBy("wave").parquet(path))
+        left = spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_SCHEMA.names)
+        todo = left if attempt == 1 else todo
+        parts = store.list_folders(spark, path)
+        if parts:
             time.sleep(wait)
-        for n in range(waves):
-            wave = left.where(F.pmod(F.xxhash64(*keys), F.lit(waves)) == n)
+        for part in parts:
+            wave = spark.read.schema(OUTBOX_SCHEMA).parquet(part)
             sent = (delivery.deliver_journeys(wave, sender) if journeys
                     else delivery.deliver_cache(wave, sender, attempt))
             folder = store.join_path(base, f"wave-{uuid.uuid4().hex}")
             sent.write.mode("errorifexists").parquet(store.join_path(folder, "receipts"))
             store.mark_committed(spark, folder)
+        if not parts:
+            break
     return todo
 
 

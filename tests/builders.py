@@ -44,3 +44,10 @@ def ids_sql(*ids) -> str:
     """A filter returning exactly the given supporter ids of tenant 1."""
     return ("SELECT supporter_id FROM supporters WHERE supporter_id IN ("
             + ", ".join(str(i) for i in ids) + ")")
+
+
+def save_tables(tables: Tables, folder: str) -> str:
+    """The tables as files, for jobs that read a folder."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
