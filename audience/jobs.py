@@ -559,6 +559,18 @@ def guarded_sync(spark: SparkSession, folder: str, sender, max_loss: float = 0.5
                          *[F.when(held, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in counts])
 
 
+def ordered_sync(spark: SparkSession, folder: str, sender, **settings) -> DataFrame:
+    """The whole run, with each segment refreshed after the segments that its filter reads.
+
+    ``layer`` tells when a segment ran; ``cyclic`` ones read themselves, directly
+    or through others, and see such segments as they were before the run.
+    """
+    run = SyncRun(spark, _tables(spark, folder), _settings(sender=sender, ordered=True, **settings))
+    order = spark.createDataFrame([(*key, *place) for key, place in run.refresh.order.items()],
+                                  "nonprofit_id bigint, segment_id bigint, layer bigint, cyclic boolean")
+    return order.join(run.run(), list(SEG))
+
+
 def stranded_recovery(spark: SparkSession, folder: str, sender, age_hours: int = 24, **settings) -> DataFrame:
     """Refreshes the active tenants' segments that a crashed run left in ``processing``.
 

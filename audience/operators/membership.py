@@ -34,6 +34,11 @@ def new_member_rows(diff: DataFrame, run_ts: _dt.datetime, created_by: str,
                    .select(*KEY, F.explode(F.sequence(
                        F.lit(1), F.coalesce(F.col("repeats"), F.lit(1)).cast("int"))).alias("_copy"))
                    .drop("_copy"))
+    return member_rows(members, run_ts, created_by)
+
+
+def member_rows(members: DataFrame, run_ts: _dt.datetime, created_by: str) -> DataFrame:
+    """A membership row for each of the member keys, stamped with the run."""
     return members.select(*KEY, ts_literal(run_ts).alias("created_at"),
                           F.lit(created_by).alias("created_by"), F.lit(False).alias("deleted"))
 

@@ -9,14 +9,15 @@ segment sees the same snapshot whatever order it is processed in.
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime as _dt
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audience.functions.columns import FIRST_LOAD_STATUSES, SEG
-from audience.operators import catalog, diff as diffs
+from audience.operators import catalog, dependencies, diff as diffs, membership
 from audience.operators.filters import DEFAULT_GROUP_SIZE, Definition, Evaluation, evaluate
 from audience.plans.store import scratch_path
 from audience.sources.tables import Tables
@@ -136,3 +137,40 @@ class SegmentRefresh:
     def segment_names(self) -> DataFrame:
         return (catalog.catalog_segments(self.tables["segments"])
                 .select(*SEG, F.regexp_replace("segment_name", r"^\s+|\s+$", "").alias("segment_name")))
+
+
+class OrderedRefresh(SegmentRefresh):
+    """A refresh in which filters see the segments they read as this run leaves them.
+
+    Segments run in layers, each after all that it reads. Those that read each
+    other in a circle see one another as before the run.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Tables, run_ts: _dt.datetime, created_by: str, tenant_ids=None):
+        super().__init__(spark, tables, tenant_ids)
+        self.run_ts, self.created_by = run_ts, created_by
+
+    @cached_property
+    def order(self) -> dict[tuple[int, int], tuple[int, bool]]:
+        """Each due segment's layer, and whether it is in a circle."""
+        keys = [(r["nonprofit_id"], r["segment_id"]) for r in self.due_rows]
+        reads = dependencies.segments_read(self.spark, self.tables, self.refresh_definitions, keys)
+        return dependencies.running_order(keys, reads)
+
+    @cached_property
+    def evaluation(self) -> Evaluation:
+        done: list[Evaluation] = []
+        purged = [(r["nonprofit_id"], r["segment_id"]) for r in self.due_rows if r["mode"] == "purge"]
+        current = self.tables["membership_read"]
+        for layer in sorted({place for place, _ in self.order.values()}):
+            own = [d for d in self.refresh_definitions if self.order[d.key][0] == layer]
+            found = evaluate(self.spark, self.tables.with_frames(membership_read=current), own, self.group_size)
+            done.append(found)
+            fresh = membership.member_rows(found.matches(), self.run_ts, self.created_by)
+            replaced = found.ok_keys() + (purged if layer == 1 else [])
+            keys = self.spark.createDataFrame(replaced, "nonprofit_id bigint, segment_id bigint")
+            current = membership.replace_segments(current, keys, fresh)
+        if not done:
+            return evaluate(self.spark, self.tables, [], self.group_size)
+        return Evaluation(self.spark, reduce(DataFrame.unionByName, [e.profile for e in done]),
+                          {k: f for e in done for k, f in e.failures.items()}, [d for e in done for d in e.evaluated])

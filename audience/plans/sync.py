@@ -34,7 +34,7 @@ from audience.operators import delivery, diff as diffs, feeds, filters, membersh
 from audience.operators.catalog import tenant_frame
 from audience.operators.delivery import BATCH_KEY, RECEIPT_COLUMNS
 from audience.plans import claims, layers, store
-from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, SegmentRefresh, failed_status
+from audience.plans.refresh import DIFF_SCHEMA, OUTCOME_SCHEMA, OrderedRefresh, SegmentRefresh, failed_status
 from audience.sources.tables import SCHEMAS, Tables
 
 
@@ -60,6 +60,8 @@ class RunSettings:
     # Load one membership row per filter output row (repeats kept) instead of
     # one per member; the diff and the feeds are the same either way.
     keep_repeats: bool = False
+    # Refresh every segment after those that its filter reads.
+    ordered: bool = False
     # Hold back refreshed segments that would lose more than this share of their
     # members, except those in ``approved``; None holds none.
     max_loss: float | None = None
@@ -101,7 +103,10 @@ class SyncRun:
         if not resume and store.exists(spark, self.folder):
             raise FileExistsError(
                 f"run folder {self.folder} exists; resume it or use a new run_id")
-        self.refresh = SegmentRefresh(spark, tables, self.tenant_ids, due=due)
+        if settings.ordered:
+            self.refresh = OrderedRefresh(spark, tables, settings.run_ts, settings.created_by, self.tenant_ids)
+        else:
+            self.refresh = SegmentRefresh(spark, tables, self.tenant_ids, due=due)
         if settings.claims:
             keys = [(r["nonprofit_id"], r["segment_id"]) for r in self.refresh.due_rows]
             self.claimed = claims.take(spark, settings.claims, keys, settings.run_id, settings.claim_hours)

@@ -118,3 +118,29 @@ def test_one_tenants_run_replaces_only_its_snapshots(spark, tmp_path):
     assert [p.nonprofit_id for p in parts] == [None, 1]
     written = spark.read.parquet(f"{tmp_path}/run/membership/attempt-*")
     assert {r.nonprofit_id for r in written.select("nonprofit_id").distinct().collect()} == {1}
+
+
+def test_segments_run_after_those_they_read(spark, tmp_path):
+    live = "SELECT supporter_id FROM membership_read m WHERE {} AND coalesce(deleted, false) = false"
+    segments = [
+        segment_row(1, 1, live.format("nonprofit_id = 1 AND 2 = m.segment_id")),
+        segment_row(1, 2, live.format("nonprofit_id = 1 AND segment_id IN (3, 77)")),
+        segment_row(1, 3, ids_sql(1, 2, 3)),
+        segment_row(1, 4, live.format("segment_id = 5") + " UNION " + ids_sql(1)),
+        segment_row(1, 5, live.format("segment_id + 0 = 4 AND nonprofit_id < 2")),
+        segment_row(1, 6, "SELECT supporter_id FROM supporters WHERE supporter_id IN (" + live.format("segment_id BETWEEN 5 AND 5") + ")"),
+        segment_row(1, 7, live.format("no_such_column = 1")),
+        segment_row(2, 3, live.format("nonprofit_id = 2 AND segment_id = 8")),
+        segment_row(2, 8, None, lst="[]"),
+    ]
+    members = [member_row(1, 3, 9), member_row(1, 2, 9), member_row(1, 5, 2), member_row(2, 8, 4)]
+    folder = save_tables(make_tables(spark, segments, members, [supporter_row(i, 1) for i in range(1, 5)]), tmp_path / "tables")
+    rows = jobs.ordered_sync(spark, folder, dry_run_sender, run_id="run", output_root=str(tmp_path)).collect()
+    assert {(r.nonprofit_id, r.segment_id): (r.layer, r.cyclic) for r in rows} == {
+        (1, 1): (3, False), (1, 2): (2, False), (1, 3): (1, False), (1, 4): (1, True), (1, 5): (1, True), (1, 6): (2, False),
+        (1, 7): (1, False), (2, 3): (2, False), (2, 8): (1, False)}
+    after = jobs.tables_after(jobs.Tables(spark, folder), f"{tmp_path}/run")["membership_read"]
+    found: dict = {}
+    for r in after.collect():
+        found.setdefault((r.nonprofit_id, r.segment_id), set()).add(r.supporter_id)
+    assert found == {(1, 1): {1, 2, 3}, (1, 2): {1, 2, 3}, (1, 3): {1, 2, 3}, (1, 4): {1, 2}}
