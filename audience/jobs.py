@@ -11,6 +11,7 @@ host names, a sender for delivery).
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -542,6 +543,27 @@ def membership_history(spark: SparkSession, folder: str, sender, run_times, **se
     return store.read_published(spark, run.path("history"), history.schema)
 
 
+def audience_churn(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
+    """Members that each segment kept, gained and lost between any two of several runs.
+
+    Each run leaves a sketch of limited size for each segment. The answer comes
+    from the sketches alone; state 0 is the membership before the first run.
+    """
+    given = _tables(spark, folder)
+    root = store.join_path(settings.get("output_root") or store.runs_root(spark), f"sketches-{uuid.uuid4().hex}")
+    after, states = given["membership_read"], 0
+    out = None
+    for run in itertools.chain([None], (run for _, run in _runs_as_data_arrives(given, given, sender, run_times, **settings))):
+        if run is not None:
+            after = tables_after(given, run.folder)["membership_read"]
+        path = store.join_path(root, str(states))
+        sketches = reports.member_sketches(after)
+        store.publish(sketches, path)
+        rows = store.read_published(spark, path, sketches.schema).withColumn("state", F.lit(states))
+        out, states = rows if out is None else out.unionByName(rows), states + 1
+    return reports.audience_churn(out, states)
+
+
 def guarded_sync(spark: SparkSession, folder: str, sender, max_loss: float = 0.5, approved=(), **settings) -> DataFrame:
     """The whole run, but segments that would lose over ``max_loss`` of their members are held back.
 

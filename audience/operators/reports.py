@@ -62,6 +62,41 @@ def segment_giving(membership: DataFrame, gifts: DataFrame) -> DataFrame:
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------
 
+# Entries of a sketch as a power of two: at most 128 KB a segment, and about 1 % error.
+SKETCH_POWER = 14
+
+
+def member_sketches(membership: DataFrame) -> DataFrame:
+    """A theta sketch of each segment's live members, of limited size however many there are."""
+    return (membership.where(is_live("deleted")).groupBy(*SEG)
+            .agg(F.theta_sketch_agg("supporter_id", SKETCH_POWER).alias("members")))
+
+
+def audience_churn(sketches: DataFrame, states: int) -> DataFrame:
+    """How many members each segment kept, gained and lost between any two of its states.
+
+    ``sketches`` has :func:`member_sketches` of each state, numbered from 0 in
+    the column ``state``. All counts are estimates; segments smaller than a
+    sketch are counted exactly.
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for j in range(states) for i in range(j)])
+    # One sketch for each state at most.
+    by_state = sketches.groupBy(*SEG).agg(F.map_from_entries(F.collect_list(F.struct("state", "members"))).alias("by"))
+    rows = by_state.select(*SEG, "by", F.explode(pairs).alias("p")).select(
+        *SEG, F.col("p.i").cast("bigint").alias("from_run"), F.col("p.j").cast("bigint").alias("to_run"),
+        F.try_element_at("by", F.col("p.i")).alias("a"), F.try_element_at("by", F.col("p.j")).alias("b"))
+
+    def among(both, one, other):
+        count = F.when(F.col("a").isNull(), other).when(F.col("b").isNull(), one).otherwise(F.theta_sketch_estimate(both))
+        return count.cast("bigint")
+
+    zero, a, b = F.lit(0), F.theta_sketch_estimate("a"), F.theta_sketch_estimate("b")
+    return rows.where("a IS NOT NULL OR b IS NOT NULL").select(
+        *SEG, "from_run", "to_run", among(F.theta_intersection("a", "b"), zero, zero).alias("stayed"),
+        among(F.theta_difference("b", "a"), zero, b).alias("joined"),
+        among(F.theta_difference("a", "b"), a, zero).alias("departed"))
+
+
 SEGMENT_REACH_SQL = """
 WITH live AS (SELECT DISTINCT nonprofit_id, segment_id, supporter_id FROM membership_read
               WHERE COALESCE(deleted, false) = false),

@@ -1,9 +1,14 @@
 """Membership reports checked against brute-force Python over small tables."""
 
 from collections import defaultdict
+from functools import reduce
 from itertools import combinations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from audience.operators import membership as m
+from audience.operators import reports
 from audience.sources.tables import SCHEMAS
 
 from builders import T0, member_row
@@ -47,3 +52,19 @@ def test_copy_drift(spark):
                               SCHEMAS["membership"])
     got = {x["supporter_id"]: tuple(x)[3:] for x in m.copy_drift(w, r).collect()}
     assert got == {2: (1, 0, True, False), 3: (1, 1, False, True), 4: (0, 1, False, True)}
+
+
+def test_churn_from_sketches(spark):
+    def state(number, *parts):
+        rows = [spark.range(a, b).selectExpr("1L AS nonprofit_id", f"{s}L AS segment_id", "id AS supporter_id", f"{d} AS deleted")
+                for s, a, b, d in parts]
+        return reports.member_sketches(reduce(DataFrame.union, rows)).withColumn("state", F.lit(number))
+
+    sketches = state(0, (1, 0, 100, "false"), (1, 0, 50, "NULL"), (2, 0, 90_000, "false"), (3, 0, 5, "true"))
+    sketches = sketches.union(state(1, (1, 90, 110, "false"), (2, 30_000, 120_000, "false")))
+    sketches = sketches.union(state(2, (1, 90, 110, "false"), (2, 30_000, 120_000, "false"), (3, 0, 5, "false")))
+    got = {(r.segment_id, r.from_run, r.to_run): (r.stayed, r.joined, r.departed) for r in reports.audience_churn(sketches, 3).collect()}
+    assert len(got) == 3 + 3 + 2
+    assert got[1, 0, 1] == (10, 10, 90) and got[1, 1, 2] == (20, 0, 0) and got[3, 0, 2] == got[3, 1, 2] == (0, 5, 0)
+    assert got[2, 1, 2][1:] == (0, 0)
+    assert all(abs(x - y) < 0.05 * 120_000 for x, y in zip(got[2, 0, 2], (60_000, 30_000, 30_000)))
