@@ -254,3 +254,47 @@ def test_all_parts_of_a_credential_are_masked(text, masked):
     assert secrets.mask(text, spans) == (masked or text)
 
 
+def test_long_white_space_is_packed_like_any_text(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    texts = [" " * 1_000_000 + "a", "\n" * 20_000 + "b c", " " * 9_999 + "x"]
+    whole = Tokenizer.from_file(path)
+    got = packing.pack(documents(spark, texts), path, keep=["doc_id"]).orderBy("doc_id", "piece.start").collect()
+    for i, text in enumerate(texts):
+        ids = [x for r in got if r.doc_id == i for x in r.piece.ids]
+        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 1]
+
+
+@pytest.mark.parametrize("most", [4_000_000, 3])
+def test_log_ratios_count_exactly_the_trusted_documents(spark, monkeypatch, most):
+    monkeypatch.setattr(quality, "PASS_KEYS", most)
+    texts = ["calm river", "calm", "loud noise", None, "calm noise"] * 4
+    rows = documents(spark, texts).union(documents(spark, ["no key"]).selectExpr("NULL", "text", "found"))
+    trusted = spark.createDataFrame([(i,) for i in (0, 1, 1, 3, 5, 6, 10, None, 999)], "key int")
+    got = quality.log_ratios(rows, trusted)
+    counts = np.zeros((2, quality.BUCKETS))
+    for i, text in enumerate([*texts, "no key"]):
+        data, offsets = quality.utf8(pa.array([text]))
+        starts, ends, first = quality.spans(data, offsets)
+        codes, _ = quality.grams(quality.hashes(data, starts, ends), first)
+        np.add.at(counts[0], codes, 1)
+        np.add.at(counts[1], codes, i in (0, 1, 3, 5, 6, 10))
+    raw, good = counts / counts.sum(axis=1, keepdims=True)
+    want = np.log((1 - quality.RAW_SHARE) * np.divide(good, raw, out=np.ones_like(raw), where=raw > 0) + quality.RAW_SHARE)
+    np.testing.assert_allclose(got, want)
+
+
+# Made-up stretches that look like credentials, or almost.
+STRETCHES = ["password", "Token", "api_key", "apikey", "'", '"', " ", ":", "=", ":=", "\n", "abc123", "Zz9+/_.=-", "AKIA", "ABCD1234EFGH5678",
+             "AKIAIOSF", "0123456789abcdef", "deadbeef", "é", "secret", "x"]
+
+
+def test_plain_secrets_are_those_of_the_patterns(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(STRETCHES, rng.integers(1, 14))) for _ in range(3000)]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    kinds = [("assign", assign, 2, 6), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile("[0-9a-f]+"), 0, 24)]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets.spans if s.kind in secrets.BASE_KINDS]
+           for r in secrets.find_secrets(documents(spark, texts), keep=["doc_id"]).collect()}
+    for i, text in enumerate(texts):
+        want = [(kind, m.start(), m.end()) for kind, p, group, least in kinds for m in p.finditer(text) if len(m.group(group)) >= least]
+        assert sorted(got[i]) == sorted(want)
