@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from audience.functions.columns import SEG, parse_id_list, ts_literal
 from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
 from audience.operators.delivery import CACHE_BACKOFF
-from audience.plans import chained, layers, store
+from audience.plans import chained, erasure, layers, store
 from audience.plans.refresh import SegmentRefresh
 from audience.plans.sync import OUTBOX_SCHEMA, RunSettings, SyncRun, send_pending, tables_after
 from audience.sources import intake
@@ -655,6 +655,22 @@ def cache_reload(spark: SparkSession, folder: str, sender, run_id: str | None =
     return messages
 
 
+def supporter_erasure(spark: SparkSession, folder: str, sender, supporter_ids=None, run_id: str | None = None,
+                      host: str = "segments.example.org", batch_size: int = feeds.CACHE_BATCH,
+                      backoff=CACHE_BACKOFF, output_root: str | None = None) -> DataFrame:
+    """Forgets supporters for good: those given, or all that are marked as deleted.
+
+    Returns how many rows of each table and tenant were removed or made
+    anonymous. The tables without them are written under the run's folder.
+    """
+    s = _settings(run_id=run_id, output_root=output_root)
+    base = store.join_path(s.output_root or store.runs_root(spark), s.run_id, "erasure")
+    ids = None
+    if supporter_ids is not None:
+        ids = spark.createDataFrame([(int(i),) for i in supporter_ids], erasure.IDS_SCHEMA)
+    return erasure.erase(_tables(spark, folder), base, s.run_id, sender, ids, host, batch_size, backoff)[0]
+
+
 def validate_tenant_id(value) -> int:
     """A tenant id must be a whole number (given as int or digit text)."""
     if isinstance(value, bool):
