@@ -2,9 +2,10 @@
 
 Each 200-byte window is assigned to an anchor, the 40 bytes in it whose hash is
 smallest, so equal windows always have equal anchors. Neighbouring windows of
-one anchor form a section. A section that occurs twice is repeated as a whole,
-and one whose anchor is unique has no repeated window. Only sections that share
-an anchor but differ are left, which are those at the edges of repetitions.
+one anchor form a section. One whose anchor is unique has no repeated window
+and is left out at once, and one that occurs twice is repeated as a whole. Only
+sections that share an anchor but differ are left, which are those at the edges
+of repetitions.
 They meet at their anchor's task, where a difference-cover suffix array sorts
 all their suffixes and comparing neighbours finds the windows they share.
 Anchors with too many sections for one task are split by the windows' hashes.
@@ -17,12 +18,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from audience.llm.batches import column, free_name, map_texts, utf8
 from audience.llm.frequent import looked_up
+from audience.llm.membership_bits import key_bits, may_be_in, may_hold
 from audience.llm.near_duplicates import sorted_groups
 from audience.llm.scratch import saved
 from audience.llm.suffixes import suffix_array
@@ -98,12 +101,32 @@ def _code(text: str) -> Column:
     return F.xxhash64(F.coalesce(column(text).cast("string"), F.lit("")))
 
 
-def _find_sections(rows: DataFrame, window: int) -> DataFrame:
+def _repeated_anchors(rows: DataFrame, window: int) -> Broadcast:
+    """The set of anchors that more than one section has."""
+
     def start():
         def work(texts: pa.Array) -> dict:
-            first, windows, anchor, content, text = sections(*utf8(texts), window)
+            _, _, anchor, _, text = sections(*utf8(texts), window)
             edges = np.searchsorted(text, np.arange(len(texts) + 1))
-            parts = pa.StructArray.from_arrays([pa.array(x) for x in (first, windows, anchor, content)], ["start", "windows", "anchor", "section"])
+            return {"anchors": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(anchor))}
+
+        return work
+
+    found = map_texts(rows, "text", "found", StructType([StructField("anchors", ArrayType(LongType()))]), start, [])
+    times = found.select(F.explode("found.anchors").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("times"))
+    return key_bits(times.where("times > 1"), "anchor")
+
+
+def _find_sections(rows: DataFrame, window: int) -> DataFrame:
+    """The sections of all texts, but for most of those whose anchor no other section has."""
+    repeated = _repeated_anchors(rows, window)
+
+    def start():
+        def work(texts: pa.Array) -> dict:
+            *found, text = sections(*utf8(texts), window)
+            shared = may_hold(repeated.value, found[2])
+            edges = np.searchsorted(text[shared], np.arange(len(texts) + 1))
+            parts = pa.StructArray.from_arrays([pa.array(x[shared]) for x in found], ["start", "windows", "anchor", "section"])
             return {"sections": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), parts)}
 
         return work
@@ -142,10 +165,17 @@ def _compare(contents: DataFrame, window: int) -> DataFrame:
     return contents.select("anchor", "section", "content").mapInArrow(run, "section long, first long, last long")
 
 
-def _sized(small: DataFrame, entries: str) -> DataFrame:
-    """A written table of arrays, to be broadcast if its arrays are few enough."""
-    few = (small.agg(F.sum(F.size(entries))).first()[0] or 0) <= BROADCAST_RANGES
-    return F.broadcast(small) if few else small
+def _beside_texts(texts: DataFrame, small: DataFrame, code: str, entries: str) -> tuple[DataFrame, DataFrame]:
+    """The texts that ``small`` has a row for, joined with its arrays, and some of the others.
+
+    ``small`` is a written table. It is broadcast if its arrays are short enough
+    together; if not, only texts that it may have a row for are shuffled. The
+    second table holds the texts that surely have none.
+    """
+    if (small.agg(F.sum(F.size(entries))).first()[0] or 0) <= BROADCAST_RANGES:
+        return texts.join(F.broadcast(small), code, "left"), texts.limit(0)
+    held = may_be_in(column(code), key_bits(small, code))
+    return texts.where(held).join(small, code, "left"), texts.where(~held)
 
 
 def _compare_hashes(contents: DataFrame, window: int) -> DataFrame:
@@ -181,7 +211,7 @@ def repeated_ranges(rows: DataFrame, window: int = PASSAGE_BYTES) -> DataFrame:
     large = F.col("size") > ANCHOR_BYTES
     wanted = shared.where("variants > 1").select("at.*", "anchor", "section", large.alias("large"))
     wanted = wanted.groupBy("code").agg(F.collect_list(F.struct("start", "windows", "anchor", "section", "large")).alias("wanted"))
-    texts = rows.join(_sized(saved(wanted, "wanted-sections"), "wanted"), "code")
+    texts, _ = _beside_texts(rows, saved(wanted, "wanted-sections"), "code", "wanted")
     pieces = texts.select(F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("w")).select(
         "w.anchor", "w.section", "w.large", F.expr(f"substring(bytes, int(w.start) + 1, int(w.windows) + {window - 1})").alias("content")
     )
@@ -215,7 +245,8 @@ def remove_repeated(
     texts = named.select(F.col(code).alias("code"), F.col(source).alias("text"))
     found = saved(repeated_ranges(texts, window), "repeated-ranges").withColumnRenamed("code", code)
     ranges = free_name([*kept, source, code], "ranges")
-    named = named.join(_sized(found.withColumnRenamed("ranges", ranges), ranges), code, "left")
+    touched, others = _beside_texts(named, found.withColumnRenamed("ranges", ranges), code, ranges)
+    named = touched.unionByName(others, allowMissingColumns=True)
 
     def start():
         def work(texts: pa.Array, ranges: pa.Array) -> dict:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audience.llm import language_model, near_duplicates, repeated_passages
+from audience.llm.membership_bits import key_bits, may_hold
 from audience.llm.components import components
 from audience.llm.frequent import looked_up
 from audience.llm.suffixes import suffix_array
@@ -90,9 +91,19 @@ def test_suffix_array_is_sorted():
         assert suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:].tolist())
 
 
-@pytest.mark.parametrize("anchor_bytes", [4_000_000, 0])
-def test_repeated_passages_match_a_count_of_all_windows(spark, anchor_bytes, monkeypatch):
+def test_key_bits_hold_every_key(spark):
+    keys = [0, 1, 63, 64, -1, -(2**63), 2**63 - 1, 2**40 + 5, 5 << 22]
+    rows = spark.createDataFrame([(k,) for k in keys * 2], "key long")
+    words = key_bits(rows, "key").value
+    assert may_hold(words, np.array(keys)).all()
+    assert not may_hold(words, np.array([2, 62, 65, -3, 6 << 22])).any()
+    assert not key_bits(rows.limit(0), "key").value.any()
+
+
+@pytest.mark.parametrize(("anchor_bytes", "broadcast"), [(4_000_000, 1_000), (0, 1_000), (4_000_000, -1)])
+def test_repeated_passages_match_a_count_of_all_windows(spark, anchor_bytes, broadcast, monkeypatch):
     monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", anchor_bytes)
+    monkeypatch.setattr(repeated_passages, "BROADCAST_RANGES", broadcast)
     rng = np.random.default_rng(4)
     shared = " ".join(prose(rng, 80))
     texts = [" ".join(prose(rng, 30)) + shared[a : a + n] + " ".join(prose(rng, 30)) for a, n in ((0, 300), (40, 260), (90, 210), (5, 199), (0, 400))]
