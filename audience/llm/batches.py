@@ -56,13 +56,15 @@ def map_texts(
     start: Callable[[], Callable[..., dict[str, Iterable]]],
     keep: Sequence[str] | None = None,
     beside: Sequence[str] = (),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``rows`` with a struct column ``output`` computed from the texts.
 
     ``start`` runs once in each task and returns the function that turns a
     string array into one sequence for each field; it also gets the arrays of
     the columns named ``beside``. ``keep`` names the columns to return (all by
-    default); one called like ``output`` gives way to it.
+    default); one called like ``output`` gives way to it. The function gets texts
+    of about ``block_bytes`` at a time, one text at least.
     """
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() != output.lower()]
     source = free_name(kept, "text_in")
@@ -75,7 +77,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for block in blocks(batch, at):
+            for block in blocks(batch, at, block_bytes):
                 found = work(block.column(at), *block.columns[len(kept) + (not sent) :])
                 made = pa.StructArray.from_arrays(
                     [pa.array(found[name], type=kind) for name, kind in types], [name for name, _ in types]

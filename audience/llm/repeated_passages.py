@@ -33,8 +33,9 @@ from audience.llm.words import hashes
 
 PASSAGE_BYTES = 200
 ANCHOR = 40
-#: Bytes of sections that are sorted together.
-SORT_BYTES = 2_000_000
+#: Bytes of texts that are cut, and of sections that are sorted, together: what a core's cache holds.
+CUT_BYTES = 1 << 16
+SORT_BYTES = 1 << 16
 #: Bytes of one anchor's sections beyond which they are not sorted in one task.
 ANCHOR_BYTES = 4_000_000
 #: Ranges that are broadcast to the texts (about 50 MB); more are joined by a shuffle.
@@ -112,7 +113,7 @@ def _repeated_anchors(rows: DataFrame, window: int) -> Broadcast:
 
         return work
 
-    found = map_texts(rows, "text", "found", StructType([StructField("anchors", ArrayType(LongType()))]), start, [])
+    found = map_texts(rows, "text", "found", StructType([StructField("anchors", ArrayType(LongType()))]), start, [], block_bytes=CUT_BYTES)
     times = found.select(F.explode("found.anchors").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("times"))
     return key_bits(times.where("times > 1"), "anchor")
 
@@ -131,7 +132,7 @@ def _find_sections(rows: DataFrame, window: int) -> DataFrame:
 
         return work
 
-    found = map_texts(rows, "text", "found", StructType([StructField("sections", SECTIONS)]), start, ["code"])
+    found = map_texts(rows, "text", "found", StructType([StructField("sections", SECTIONS)]), start, ["code"], block_bytes=CUT_BYTES)
     return found.select("code", F.inline("found.sections"))
 
 
