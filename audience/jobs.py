@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from audience.functions.columns import SEG, parse_id_list, ts_literal
 from audience.operators import catalog, diff as diffs, feeds, filters, membership, reports, status
 from audience.operators.delivery import CACHE_BACKOFF
-from audience.plans import chained, erasure, layers, store
+from audience.plans import chained, corrections, erasure, layers, store
 from audience.plans.refresh import SegmentRefresh
 from audience.plans.sync import OUTBOX_SCHEMA, RunSettings, SyncRun, send_pending, tables_after
 from audience.sources import intake
@@ -564,6 +564,36 @@ def audience_churn(spark: SparkSession, folder: str, sender, run_times, **settin
     return reports.audience_churn(out, states)
 
 
+def cache_repair(spark: SparkSession, folder: str, sender, run_times, **settings) -> DataFrame:
+    """Corrects the segment cache after several runs of which some batches never arrived.
+
+    Compares what the cache holds by the runs' receipts with the live members,
+    sends only the differences and returns them.
+    """
+    given = _tables(spark, folder)
+    runs = [run for _, run in _runs_as_data_arrives(given, given, sender, run_times, **settings)]
+    cached = corrections.implied_cache(reports.live_members(given["membership_read"]), [
+        (run.outbox("insert").unionByName(run.outbox("remove")), run.receipts()) for run in runs])
+    live = reports.live_members(tables_after(given, runs[-1].folder)["membership_read"])
+    s = runs[-1].settings
+    return corrections.repair_cache(cached, live, runs[-1].path("repair"), f"{s.run_id}-repair", s)
+
+
+def membership_restore(spark: SparkSession, folder: str, sender, run_times, run: int = 1, tenant_ids=None,
+                       **settings) -> DataFrame:
+    """Puts membership back to what an earlier one of several runs left, and corrects the cache.
+
+    ``run`` counts from 1; 0 stands for the tables before the first run. Returns
+    how many live members of each segment came back, left and stayed.
+    """
+    given = _tables(spark, folder)
+    runs = [r for _, r in _runs_as_data_arrives(given, given, sender, run_times, **settings)]
+    states = [given, *(tables_after(given, r.folder) for r in runs)]
+    s = runs[-1].settings
+    return corrections.restore_membership(states[-1], states[run], _run_tenants(spark, given, tenant_ids),
+                                          runs[-1].path("restore"), f"{s.run_id}-restore", s)[0]
+
+
 def guarded_sync(spark: SparkSession, folder: str, sender, max_loss: float = 0.5, approved=(), **settings) -> DataFrame:
     """The whole run, but segments that would lose over ``max_loss`` of their members are held back.
 
