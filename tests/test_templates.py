@@ -16,6 +16,7 @@ TEMPLATES = [
     ("select SUPPORTER_ID -- owner's note 1\nfrom gifts where amount >= {}", [(5,), (12.5,), (100,)]),
     ("SELECT supporter_id FROM gifts WHERE nonprofit_id = {} GROUP BY supporter_id HAVING count(*) >= {}", [(1, 2), (2, 1), (2, 3)]),
     ("SELECT supporter_id FROM gifts WHERE gifted_at >= TIMESTAMP '{}' AND nonprofit_id<>{}", [("2026-01-05", 1), ("2026-01-02 10:00:00", 2)]),
+    ("SELECT DISTINCT g.supporter_id FROM gifts g WHERE g.nonprofit_id = {} AND g.gifted_at >= TIMESTAMP '{}'", [(1, "2026-01-05"), (2, "2026-01-02"), (2, "2026-01-07")]),
     ("SELECT max(supporter_id) AS supporter_id FROM gifts WHERE nonprofit_id = {}", [(1,), (2,), (3,)]),
     ("SELECT supporter_id FROM supporters WHERE supporter_id IN (SELECT supporter_id FROM gifts WHERE amount > {})", [(5,), (20,)]),
     ("SELECT supporter_id FROM supporters WHERE nonprofit_id = :nonprofit_id AND supporter_id % {} = 0", [(2,), (3,)]),
@@ -50,6 +51,20 @@ def test_joined_filters_equal_single_ones(spark, tables, monkeypatch, text, lite
     assert not alone.failures and together == rows(alone) and together
 
 
+@pytest.mark.parametrize("tenant", ["{}", ":nonprofit_id"])
+@pytest.mark.parametrize("text", [
+    "SELECT DISTINCT g.supporter_id FROM gifts g WHERE g.nonprofit_id = TENANT AND g.gifted_at >= TIMESTAMP '2026-01-0{}'",
+    "SELECT supporter_id FROM gifts WHERE `nonprofit_id` = TENANT AND amount > {} GROUP BY supporter_id HAVING count(*) > 1",
+])
+def test_rows_meet_only_the_values_of_their_tenant(spark, tables, text, tenant):
+    text = text.replace("TENANT", tenant)
+    literals = [(i, i) if tenant == "{}" else (i,) for i in (1, 2, 3)]
+    with filters.filter_views(tables) as views:
+        query = templates.joined([(i, i, text.format(*values)) for i, values in enumerate(literals, start=1)])
+        plan = spark.sql(filters._over(views, query))._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
 def test_one_failing_filter_leaves_its_template(spark, tables):
     sql = "SELECT supporter_id FROM supporters WHERE 1 / (supporter_id - {}) < 9"
     found = filters.evaluate(spark, tables, [filters.Definition(1, i, sql.format(i)) for i in (3, 20, 21, 22, 23)])
