@@ -6,6 +6,7 @@ import io
 import pytest
 
 from audience import jobs
+from audience.operators.diff import membership_diff
 from audience.operators.filters import Definition, analyse_all, filter_views
 from audience.sources.tables import SCHEMAS
 
@@ -63,3 +64,11 @@ def test_scans_grow_with_templates_not_with_segments(spark, tmp_path):
         for text in (plain, total):
             found, _ = analyse_all(spark, views, [Definition(i, i, text.format(i, 10 * i)) for i in range(20)])
             assert len(found) == 1 and plan_text(found[0].frame).count("Scan parquet") == 2  # in the tree and in the list
+
+
+def test_prior_members_are_aggregated_without_sorting(spark):
+    tables = make_tables(spark, [], [], [])
+    keys = spark.createDataFrame([(1, 1, True)], "nonprofit_id long, segment_id long, fires boolean")
+    matches = tables["membership_read"].select("nonprofit_id", "segment_id", "supporter_id")
+    found = membership_diff(matches, tables["membership_read"], keys, keys.drop("fires"))
+    assert "SortAggregate" not in plan_text(found)
