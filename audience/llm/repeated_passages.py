@@ -166,17 +166,17 @@ def _compare(contents: DataFrame, window: int) -> DataFrame:
     return contents.select("anchor", "section", "content").mapInArrow(run, "section long, first long, last long")
 
 
-def _beside_texts(texts: DataFrame, small: DataFrame, code: str, entries: str) -> tuple[DataFrame, DataFrame]:
-    """The texts that ``small`` has a row for, joined with its arrays, and some of the others.
+def _beside_texts(texts: DataFrame, small: DataFrame, code: str, entries: str) -> tuple[DataFrame, Broadcast | None]:
+    """The texts that ``small`` has a row for, joined with its arrays, and maybe some of the others.
 
     ``small`` is a written table. It is broadcast if its arrays are short enough
-    together; if not, only texts that it may have a row for are shuffled. The
-    second table holds the texts that surely have none.
+    together, and all texts are returned. If not, only texts that it may have a
+    row for are shuffled; the bits returned tell them from those left out.
     """
     if (small.agg(F.sum(F.size(entries))).first()[0] or 0) <= BROADCAST_RANGES:
-        return texts.join(F.broadcast(small), code, "left"), texts.limit(0)
-    held = may_be_in(column(code), key_bits(small, code))
-    return texts.where(held).join(small, code, "left"), texts.where(~held)
+        return texts.join(F.broadcast(small), code, "left"), None
+    bits = key_bits(small, code)
+    return texts.where(may_be_in(column(code), bits)).join(small, code, "left"), bits
 
 
 def _compare_hashes(contents: DataFrame, window: int) -> DataFrame:
@@ -246,28 +246,40 @@ def remove_repeated(
     texts = named.select(F.col(code).alias("code"), F.col(source).alias("text"))
     found = saved(repeated_ranges(texts, window), "repeated-ranges").withColumnRenamed("code", code)
     ranges = free_name([*kept, source, code], "ranges")
-    touched, others = _beside_texts(named, found.withColumnRenamed("ranges", ranges), code, ranges)
-    named = touched.unionByName(others, allowMissingColumns=True)
-
-    def start():
-        def work(texts: pa.Array, ranges: pa.Array) -> dict:
-            out: dict[str, list] = {f.name: [] for f in FIELDS}
-            for value, spans in zip(texts, ranges, strict=True):
-                data = value.as_buffer()
-                data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                if spans.is_valid:
-                    np.add.at(edges, spans.values.field("start").to_numpy(), 1)
-                    np.add.at(edges, spans.values.field("end").to_numpy(), -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                left = data[~gone].tobytes()
-                out["n_bytes"].append(len(data))
-                out["n_removed"].append(int(gone.sum()))
-                out["removed"].append([{"start": a, "end": b} for a, b in zip(*runs(gone), strict=True)])
-                out["kept"].append(left)
-                out["kept_sha256"].append(hashlib.sha256(left).hexdigest())
-            return out
-
-        return work
-
-    return map_texts(named, source, output, FIELDS, start, kept, [ranges])
+    touched, joined = _beside_texts(named, found.withColumnRenamed("ranges", ranges), code, ranges)
+
+    def cut(rows: DataFrame, left_out: Broadcast | None = None) -> DataFrame:
+        def start():
+            def work(texts: pa.Array, codes: pa.Array, ranges: pa.Array) -> dict:
+                out: dict[str, list] = {f.name: [] for f in FIELDS}
+                skipped = np.zeros(len(texts), bool) if left_out is None else may_hold(left_out.value, codes.to_numpy())
+                for value, spans, skip in zip(texts, ranges, skipped, strict=True):
+                    if skip:
+                        for values in out.values():
+                            values.append(None)
+                        continue
+                    data = value.as_buffer()
+                    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
+                    edges = np.zeros(len(data) + 1, np.int64)
+                    if spans.is_valid:
+                        np.add.at(edges, spans.values.field("start").to_numpy(), 1)
+                        np.add.at(edges, spans.values.field("end").to_numpy(), -1)
+                    gone = np.cumsum(edges)[:-1] > 0
+                    left = data[~gone].tobytes()
+                    out["n_bytes"].append(len(data))
+                    out["n_removed"].append(int(gone.sum()))
+                    out["removed"].append([{"start": a, "end": b} for a, b in zip(*runs(gone), strict=True)])
+                    out["kept"].append(left)
+                    out["kept_sha256"].append(hashlib.sha256(left).hexdigest())
+                return out
+
+            return work
+
+        return map_texts(rows, source, output, FIELDS, start, kept, [code, ranges])
+
+    if joined is None:
+        return cut(touched)
+    # The same Python worker that cuts the other texts picks them: a filter before it would
+    # need a second worker in each task, with the bits in its memory once more.
+    others = cut(named.withColumn(ranges, F.lit(None).cast(ArrayType(RANGE))), joined)
+    return cut(touched).unionByName(others.where(column(output)["n_bytes"].isNotNull()))

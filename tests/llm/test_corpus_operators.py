@@ -100,6 +100,15 @@ def test_key_bits_hold_every_key(spark):
     assert not key_bits(rows.limit(0), "key").value.any()
 
 
+def test_cutting_passages_takes_one_python_worker_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BROADCAST_RANGES", -1)
+    rows = repeated_passages.remove_repeated(documents(spark, ["abc" * 200, "other"]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Texts are picked for the join before a shuffle; the others are picked where they are cut.
+    cuts = plan.split("MapInArrow")[1:]
+    assert len(cuts) == 2 and all("ArrowEvalPython" not in below.partition("Exchange")[0] for below in cuts)
+
+
 @pytest.mark.parametrize(("anchor_bytes", "broadcast"), [(4_000_000, 1_000), (0, 1_000), (4_000_000, -1)])
 def test_repeated_passages_match_a_count_of_all_windows(spark, anchor_bytes, broadcast, monkeypatch):
     monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", anchor_bytes)
